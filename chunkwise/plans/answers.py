@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chunkwise.config import ASK_K, DIMS
+from chunkwise.config import ASK_K, DIMS, NO_ANSWER
 from chunkwise.operators import rag
 from chunkwise.sources.tables import read_table
 
@@ -47,3 +47,43 @@ def ask(spark: SparkSession, root: str, embedder: Callable | None = None,
     """Retrieve, build a cited prompt and answer every question of the table."""
     return rag.ask(read_table(spark, root, "questions"), read_table(spark, root, "doc_chunks"),
                    embedder, model, dims, default_k)
+
+
+# Reference statements of the results above, in DuckDB SQL over the tables
+# registered as views under their names; tests compare the jobs with them.
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+_GATHERED = """
+WITH h AS (SELECT DISTINCT ON (query_id, rank) * FROM search_hits ORDER BY query_id, rank),
+g AS (SELECT query_id,
+             string_agg('[source: ' || doc_id || '#' || chunk_id::VARCHAR || ']' || chr(10) || chunk_text,
+                        chr(10) || chr(10) || '---' || chr(10) || chr(10) ORDER BY rank) AS context,
+             list({'doc_id': doc_id, 'chunk_id': chunk_id, 'chunk_text': chunk_text,
+                   'distance': distance} ORDER BY rank) AS sources,
+             arg_min(chunk_text || ' [' || doc_id || '#' || chunk_id::VARCHAR || ']', rank) AS top
+      FROM h GROUP BY query_id),
+a AS (SELECT q.query_id, q.query, coalesce(g.context, '') AS context,
+             coalesce(g.sources, []) AS sources, g.top
+      FROM questions q LEFT JOIN g ON g.query_id = q.query_id WHERE q.query IS NOT NULL)
+"""
+
+CITED_CONTEXT_SQL = _GATHERED + "SELECT query_id, context FROM a"
+
+NESTED_SOURCES_SQL = _GATHERED + "SELECT query_id, sources FROM a"
+
+GROUNDED_PROMPTS_SQL = _GATHERED + f"""
+SELECT query_id, {_literal(rag.INSTRUCTIONS + chr(10) + 'Question:' + chr(10))} || query
+       || chr(10) || chr(10) || 'Sources:' || chr(10) || context || chr(10) AS prompt FROM a
+"""
+
+EXTRACTIVE_ANSWERS_SQL = _GATHERED + f"""
+SELECT query_id, coalesce(top, {_literal(NO_ANSWER)}) AS answer FROM a
+"""
+
+ANSWERS_FROM_HITS_SQL = _GATHERED + f"""
+SELECT query_id, query AS question, context, coalesce(top, {_literal(NO_ANSWER)}) AS answer, sources
+FROM a
+"""

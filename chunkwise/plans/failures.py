@@ -61,3 +61,50 @@ def quarantine_corrupt(spark: SparkSession, root: str, out: str | None = None) -
                                                       F.lit(1).alias("attempts"))
     write_table(corrupt, f"{out}/dead_letters", mode="append")
     return corrupt
+
+
+# Reference statements of the results above, in DuckDB SQL over the tables
+# registered as views under their names; tests compare the jobs with them.
+
+_ERROR_OF_CAUSES = """
+CASE WHEN len({c}) = 0 THEN NULL
+     WHEN {c}[-1].message IS NOT NULL AND regexp_matches({c}[-1].message, '[^ \\t\\n\\x0B\\f\\r]')
+       THEN substring({c}[-1].message, 1, 500)
+     ELSE substring(regexp_extract({c}[-1].type, '([^.]*)$', 1), 1, 500) END
+"""
+
+ATTEMPT_ERRORS_SQL = f"""
+SELECT "offset", attempt, {_ERROR_OF_CAUSES.format(c='causes')} AS error FROM attempt_failures
+"""
+
+ATTEMPT_LOG_SQL = f"""
+SELECT "offset", key, attempt, failed_at, {_ERROR_OF_CAUSES.format(c='causes')} AS error
+FROM attempt_failures
+"""
+
+DEAD_LETTERS_SQL = f"""
+WITH per AS (
+  SELECT "offset", max(attempt) AS attempts, arg_max(key, attempt) AS key,
+         arg_max(value, attempt) AS value, arg_max(causes, attempt) AS last_causes,
+         bool_or(len(list_filter(causes, lambda c: ends_with(c.type, 'DeserializationException'))) > 0)
+           AS undecodable
+  FROM attempt_failures GROUP BY "offset")
+SELECT "offset", key, value, attempts, {_ERROR_OF_CAUSES.format(c='last_causes')} AS error
+FROM per WHERE attempts >= 4 OR undecodable
+"""
+
+FAILURES_PER_CAUSE_SQL = f"""
+WITH dead AS (SELECT "offset" FROM ({DEAD_LETTERS_SQL})),
+a AS (SELECT "offset", CASE WHEN len(causes) > 0 THEN causes[-1].type END AS cause FROM attempt_failures)
+SELECT cause, count(*) AS n_attempts, count(DISTINCT "offset") AS n_records,
+       count(DISTINCT "offset") FILTER (WHERE "offset" IN (SELECT "offset" FROM dead)) AS n_dead
+FROM a GROUP BY cause
+"""
+
+CORRUPT_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT "offset", key, value, CASE WHEN json_valid(value) THEN value END AS j
+           FROM ingest_log)
+SELECT "offset", key, value, 1 AS attempts FROM r
+WHERE NOT coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.documentId') = 'VARCHAR'
+                   AND json_type(j, '$.content') = 'VARCHAR', false)
+"""

@@ -284,3 +284,94 @@ def retry_failed(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
     return result.join(events.select(F.col("offset").alias("unit"), "doc_id"), "unit").select(
         F.col("unit").alias("offset"), "doc_id", F.col("attempt").cast("int").alias("attempts"),
         "outcome")
+
+
+# Reference statements of the results above, in DuckDB SQL over the tables
+# registered as views under their names; tests compare the jobs with them.
+
+_STRIP = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+
+def _strip(x: str) -> str:
+    return _STRIP.format(x=x)
+
+
+def _paragraphs_sql(text: str) -> str:
+    normalized = _strip(f"replace({text}, chr(13) || chr(10), chr(10))")
+    parts = rf"string_split_regex({normalized}, '\n[ \t\n\x0B\f\r]*\n')"
+    return f"list_filter(list_transform({parts}, lambda p: {_strip('p')}), lambda p: length(p) > 0)"
+
+
+def _piece_pattern(limit: int) -> str:
+    # The SQL regex engine caps a repeat count at 1000, so a longer piece is two repeats.
+    if limit <= 1000:
+        return f"(?s).{{1,{limit}}}"
+    return f"(?s).{{1,{limit // 2}}}.{{0,{limit - limit // 2}}}"
+
+
+def _chunks_sql(text: str, limit: int) -> str:
+    pieces = f"regexp_extract_all(p, '{_piece_pattern(limit)}')"
+    return (f"flatten(list_transform({_paragraphs_sql(text)}, "
+            f"lambda p: list_transform({pieces}, lambda y: {_strip('y')})))")
+
+
+DOCUMENT_CHUNKS_SQL = f"""
+WITH c AS (SELECT seq, {_chunks_sql('text', CHUNK_LIMIT)} AS pieces FROM submissions
+           WHERE text IS NOT NULL)
+SELECT seq, (generate_subscripts(pieces, 1) - 1)::INTEGER AS chunk_id, unnest(pieces) AS chunk_text
+FROM c
+"""
+
+DOCUMENT_PARAGRAPHS_SQL = f"""
+WITH c AS (SELECT seq, {_paragraphs_sql('text')} AS parts FROM submissions WHERE text IS NOT NULL)
+SELECT seq, (generate_subscripts(parts, 1) - 1)::INTEGER AS para_id, unnest(parts) AS paragraph
+FROM c
+"""
+
+SUBMISSION_RECEIPTS_SQL = """
+WITH s AS (SELECT seq, id, sha256(text) AS h FROM submissions
+           WHERE id IS NOT NULL AND text IS NOT NULL),
+j AS (SELECT s.*, coalesce(d.status = 'READY' AND d.content_hash = s.h, false) AS same
+      FROM s LEFT JOIN doc_store d ON d.id = s.id),
+f AS (SELECT id, min(seq) FILTER (WHERE NOT same) AS first_change FROM j GROUP BY id)
+SELECT j.seq, j.id AS doc_id, 'PENDING' AS status,
+       j.same AND (f.first_change IS NULL OR j.seq < f.first_change) AS skipped, j.h AS content_hash
+FROM j JOIN f ON f.id = j.id
+"""
+
+_VALID_RECORDS = """
+WITH r AS (SELECT DISTINCT "offset", key, value, CASE WHEN json_valid(value) THEN value END AS j
+           FROM ingest_log)
+SELECT "offset", key, value, json_extract_string(j, '$.documentId') AS doc_id,
+       json_extract_string(j, '$.content') AS content,
+       CASE WHEN json_type(j, '$.contentHash') = 'VARCHAR'
+            THEN json_extract_string(j, '$.contentHash') END AS sent_hash
+FROM r
+WHERE coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.documentId') = 'VARCHAR'
+               AND json_type(j, '$.content') = 'VARCHAR', false)
+"""
+
+EVENT_ATTEMPTS_SQL = f"""
+SELECT "offset", doc_id,
+       CASE WHEN starts_with(doc_id, 'fail') THEN {MAX_ATTEMPTS} ELSE 1 END AS attempts,
+       CASE WHEN starts_with(doc_id, 'fail') THEN 'FAILED' ELSE 'READY' END AS outcome
+FROM ({_VALID_RECORDS})
+"""
+
+LATEST_EVENTS_SQL = f"""
+SELECT doc_id, max("offset") AS "offset", arg_max(content, "offset") AS content,
+       arg_max(sent_hash, "offset") AS content_hash
+FROM ({_VALID_RECORDS}) GROUP BY doc_id
+"""
+
+STREAMED_DOCUMENTS_SQL = f"""
+WITH w AS (SELECT doc_id, arg_max(content, "offset") AS content, arg_max(key, "offset") AS key
+           FROM ({_VALID_RECORDS}) GROUP BY doc_id)
+SELECT doc_id,
+       CASE WHEN NOT starts_with(doc_id, 'fail') THEN 'READY'
+            WHEN key IS NOT NULL THEN 'FAILED' ELSE 'PROCESSING' END AS status,
+       sha256(content) AS content_hash,
+       CASE WHEN starts_with(doc_id, 'fail') THEN 0
+            ELSE len({_chunks_sql('content', CHUNK_LIMIT)}) END::BIGINT AS n_chunks
+FROM w
+"""

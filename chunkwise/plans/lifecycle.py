@@ -115,3 +115,134 @@ def requeue_failed(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
         F.lit(0).cast("long").alias("seq"), "id", "text", F.lit(now).cast("timestamp").alias("received_at"))
     write_table(encode_events(failed).drop("seq"), f"{out}/events")
     return lifecycle.requeue_failed(docs, now)
+
+
+# Reference statements of the results above, in DuckDB SQL over the tables
+# registered as views under their names; tests compare the jobs with them.
+
+VALID_EVENTS_SQL = """
+WITH r AS (SELECT DISTINCT "offset", key, CASE WHEN json_valid(value) THEN value END AS j
+           FROM ingest_log)
+SELECT "offset", key, json_extract_string(j, '$.documentId') AS doc_id,
+       json_extract_string(j, '$.content') AS content
+FROM r
+WHERE coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.documentId') = 'VARCHAR'
+               AND json_type(j, '$.content') = 'VARCHAR', false)
+"""
+
+REJECT_REASONS_SQL = """
+SELECT seq, CASE WHEN id IS NULL THEN 'null_id' WHEN text IS NULL THEN 'null_text' END AS reject_reason
+FROM submissions
+"""
+
+SUBMISSION_HASHES_SQL = "SELECT seq, sha256(text) AS content_hash FROM submissions"
+
+SUBMITTED_DOCUMENTS_SQL = """
+SELECT * FROM doc_store WHERE id IN (SELECT id FROM submissions WHERE id IS NOT NULL)
+"""
+
+UNCHANGED_SUBMISSIONS_SQL = """
+SELECT s.seq, s.id AS doc_id, sha256(s.text) AS content_hash,
+       coalesce(d.status = 'READY' AND d.content_hash = sha256(s.text), false) AS unchanged
+FROM submissions s LEFT JOIN doc_store d ON d.id = s.id
+WHERE s.id IS NOT NULL AND s.text IS NOT NULL
+"""
+
+REGISTERED_DOCUMENTS_SQL = """
+WITH latest AS (
+  SELECT id, arg_max(text, seq) AS text FROM submissions
+  WHERE id IS NOT NULL AND text IS NOT NULL GROUP BY id),
+changed AS (
+  SELECT l.id, l.text, sha256(l.text) AS h FROM latest l LEFT JOIN doc_store d ON d.id = l.id
+  WHERE NOT coalesce(d.status = 'READY' AND d.content_hash = sha256(l.text), false))
+SELECT coalesce(d.id, c.id) AS id,
+       CASE WHEN c.id IS NOT NULL THEN c.text ELSE d.text END AS text,
+       CASE WHEN c.id IS NOT NULL THEN coalesce(d.created_at, TIMESTAMPTZ '2025-07-01 00:00:00+00')
+            ELSE d.created_at END AS created_at,
+       CASE WHEN c.id IS NOT NULL THEN NULL ELSE d.embedding END AS embedding,
+       CASE WHEN c.id IS NOT NULL THEN 'PENDING' ELSE d.status END AS status,
+       CASE WHEN c.id IS NOT NULL THEN c.h ELSE d.content_hash END AS content_hash,
+       CASE WHEN c.id IS NOT NULL THEN NULL ELSE d.last_error END AS last_error,
+       CASE WHEN c.id IS NOT NULL THEN TIMESTAMPTZ '2025-07-01 00:00:00+00' ELSE d.updated_at END
+         AS updated_at
+FROM doc_store d FULL OUTER JOIN changed c ON c.id = d.id
+"""
+
+PROCESSING_MARKED_SQL = f"""
+WITH ids AS (SELECT DISTINCT doc_id AS id FROM ({VALID_EVENTS_SQL}))
+SELECT d.id, CASE WHEN d.status = 'PENDING' AND d.id IN (SELECT id FROM ids) THEN 'PROCESSING'
+                  ELSE d.status END AS status, d.last_error, d.updated_at
+FROM doc_store d
+"""
+
+READY_MARKED_SQL = f"""
+WITH ids AS (SELECT DISTINCT doc_id AS id FROM ({VALID_EVENTS_SQL}) WHERE NOT starts_with(doc_id, 'fail'))
+SELECT d.id, CASE WHEN d.id IN (SELECT id FROM ids) THEN 'READY' ELSE d.status END AS status,
+       d.last_error, d.updated_at
+FROM doc_store d
+"""
+
+ERROR_MARKED_SQL = """
+SELECT d.id, CASE WHEN d.id IN (SELECT key FROM attempt_failures WHERE key IS NOT NULL) THEN 'ERROR'
+                  ELSE d.status END AS status, d.last_error, d.updated_at
+FROM doc_store d
+"""
+
+STALLED_DOCUMENTS_SQL = """
+SELECT id, status, updated_at,
+       (epoch_us(TIMESTAMPTZ '2025-07-01 00:00:00+00') - epoch_us(updated_at)) / 1e6 AS age_seconds
+FROM doc_store
+WHERE status IN ('PENDING', 'PROCESSING')
+  AND updated_at < TIMESTAMPTZ '2025-07-01 00:00:00+00' - INTERVAL 1 HOUR
+"""
+
+REQUEUED_DOCUMENTS_SQL = """
+SELECT id, 'PENDING' AS status, sha256(text) AS content_hash, NULL::VARCHAR AS last_error,
+       TIMESTAMPTZ '2025-07-01 00:00:00+00' AS updated_at
+FROM doc_store WHERE status = 'FAILED'
+"""
+
+DOCUMENTS_PER_STATUS_SQL = """
+SELECT status, count(*) AS n_docs,
+       count(*) FILTER (WHERE id IN (SELECT doc_id FROM doc_chunks)) AS n_with_chunks
+FROM doc_store GROUP BY status
+"""
+
+DEAD_LETTER_KEYS_SQL = """
+WITH per AS (
+  SELECT "offset", max(attempt) AS attempts, arg_max(key, attempt) AS key,
+         arg_max(causes, attempt) AS last_causes,
+         bool_or(len(list_filter(causes, lambda c: ends_with(c.type, 'DeserializationException'))) > 0)
+           AS undecodable
+  FROM attempt_failures GROUP BY "offset"),
+dead AS (
+  SELECT "offset", key,
+         CASE WHEN len(last_causes) = 0 THEN NULL
+              WHEN last_causes[-1].message IS NOT NULL
+                   AND regexp_matches(last_causes[-1].message, '[^ \\t\\n\\x0B\\f\\r]')
+                THEN substring(last_causes[-1].message, 1, 500)
+              ELSE substring(regexp_extract(last_causes[-1].type, '([^.]*)$', 1), 1, 500) END AS error
+  FROM per WHERE attempts >= 4 OR undecodable)
+SELECT key AS id, arg_max(error, "offset") AS error FROM dead WHERE key IS NOT NULL GROUP BY key
+"""
+
+FAILED_MARKED_SQL = f"""
+WITH f AS ({DEAD_LETTER_KEYS_SQL})
+SELECT d.id, CASE WHEN f.id IS NOT NULL THEN 'FAILED' ELSE d.status END AS status,
+       CASE WHEN f.id IS NOT NULL THEN f.error ELSE d.last_error END AS last_error,
+       CASE WHEN f.id IS NOT NULL THEN TIMESTAMPTZ '2025-07-01 00:00:00+00' ELSE d.updated_at END
+         AS updated_at
+FROM doc_store d LEFT JOIN f ON f.id = d.id
+"""
+
+UPDATE_MATCHES_SQL = f"""
+WITH ev AS ({VALID_EVENTS_SQL}), f AS ({DEAD_LETTER_KEYS_SQL})
+SELECT 'processing' AS "update",
+       (SELECT count(*) FROM doc_store WHERE status = 'PENDING' AND id IN (SELECT doc_id FROM ev))
+         AS matched
+UNION ALL
+SELECT 'ready', (SELECT count(*) FROM doc_store
+                 WHERE id IN (SELECT doc_id FROM ev WHERE NOT starts_with(doc_id, 'fail')))
+UNION ALL
+SELECT 'failed', (SELECT count(*) FROM doc_store WHERE id IN (SELECT id FROM f))
+"""

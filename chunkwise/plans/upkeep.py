@@ -97,3 +97,67 @@ def import_vectors(spark: SparkSession, root: str, dims: int = DIMS,
     dump = read_table(spark, root, "vector_dump")
     write_table(vector_io.rejected_vectors(dump, dims), f"{out}/rejects")
     return vector_io.import_vectors(dump, dims)
+
+
+# Reference statements of the results above, in DuckDB SQL over the tables
+# registered as views under their names; tests compare the jobs with them.
+
+_NOW = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
+
+MIGRATED_DOCUMENTS_SQL = f"""
+SELECT id, text, created_at, embedding, 'PENDING' AS status, NULL::VARCHAR AS content_hash,
+       NULL::VARCHAR AS last_error, {_NOW} AS updated_at FROM legacy_docs
+"""
+
+INSERTED_DOCUMENTS_SQL = f"SELECT * FROM doc_store UNION ALL {MIGRATED_DOCUMENTS_SQL}"
+
+UPSERTED_DOCUMENTS_SQL = f"""
+WITH s AS (SELECT id, arg_max(text, seq) AS text, arg_max(received_at, seq) AS created
+           FROM submissions WHERE id IS NOT NULL AND text IS NOT NULL GROUP BY id)
+SELECT coalesce(d.id, s.id) AS id,
+       CASE WHEN s.id IS NOT NULL THEN s.text ELSE d.text END AS text,
+       CASE WHEN s.id IS NOT NULL THEN s.created ELSE d.created_at END AS created_at,
+       CASE WHEN s.id IS NOT NULL THEN NULL ELSE d.embedding END AS embedding,
+       coalesce(d.status, 'PENDING') AS status,
+       CASE WHEN d.id IS NOT NULL THEN d.content_hash END AS content_hash,
+       CASE WHEN d.id IS NOT NULL THEN d.last_error END AS last_error,
+       CASE WHEN d.id IS NOT NULL THEN d.updated_at ELSE {_NOW} END AS updated_at
+FROM doc_store d FULL OUTER JOIN s ON s.id = d.id
+"""
+
+REMAINING_CHUNKS_SQL = """
+SELECT * FROM doc_chunks WHERE doc_id NOT IN (SELECT id FROM submissions WHERE id IS NOT NULL)
+"""
+
+CURRENT_CHUNKS_SQL = """
+SELECT c.* FROM doc_chunks c
+WHERE c.created_at >= (SELECT max(created_at) FROM doc_chunks m WHERE m.doc_id = c.doc_id)
+"""
+
+ORPHANED_CHUNK_OWNERS_SQL = """
+SELECT doc_id, count(*) AS n_chunks FROM doc_chunks
+WHERE doc_id NOT IN (SELECT id FROM doc_store) GROUP BY doc_id
+"""
+
+LATEST_WRITES_SQL = """
+SELECT id, arg_max(text, seq) AS text, max(seq) AS seq, arg_max(received_at, seq) AS received_at
+FROM submissions WHERE id IS NOT NULL GROUP BY id
+"""
+
+CORPUS_COUNTS_SQL = "SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_chunks FROM doc_chunks"
+
+SHARED_TEXTS_SQL = """
+SELECT sha256(text) AS content_hash, list_sort(list(id)) AS ids, count(*) AS n
+FROM doc_store WHERE text IS NOT NULL GROUP BY text HAVING count(*) >= 2
+"""
+
+LOADED_VECTORS_SQL = f"""
+WITH v AS (SELECT DISTINCT doc_id, chunk_id, vec FROM vector_dump
+           WHERE regexp_full_match(vec, '\\[ *[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)? *'
+                                   || '(, *[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)? *){{{DIMS - 1}}}\\]')),
+p AS (SELECT doc_id, chunk_id,
+             list_transform(string_split(vec[2:-2], ','), lambda x: TRY_CAST(trim(x) AS FLOAT)) AS embedding
+      FROM v)
+SELECT doc_id, chunk_id, embedding FROM p
+WHERE len(list_filter(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0
+"""
