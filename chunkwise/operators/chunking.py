@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from chunkwise.config import CHUNK_LIMIT, DIMS, FORCED_FAILURE_MESSAGE, FORCED_FAILURE_PREFIX
 from chunkwise.functions import models
 from chunkwise.functions.text import chunks, paragraphs
+from chunkwise.session import spread
 
 
 def split_paragraphs(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("seq",)) -> DataFrame:
@@ -31,7 +32,7 @@ def embed_texts(rows: DataFrame, embedder: Callable | None = None, dims: int = D
                 text: str = "chunk_text") -> DataFrame:
     """Add ``embedding`` and ``embed_error`` (a failed model call is data, not a crash)."""
     result = models.embed(F.col(text), embedder, dims)
-    return (rows.withColumn("_emb", result)
+    return (spread(rows).withColumn("_emb", result)
             .withColumn("embedding", F.col("_emb.embedding"))
             .withColumn("embed_error", F.col("_emb.error"))
             .drop("_emb"))

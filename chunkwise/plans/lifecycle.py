@@ -150,7 +150,7 @@ WHERE s.id IS NOT NULL AND s.text IS NOT NULL
 
 REGISTERED_DOCUMENTS_SQL = """
 WITH latest AS (
-  SELECT id, arg_max(text, seq) AS text FROM submissions
+  SELECT id, arg_max({'v': text}, seq).v AS text FROM submissions
   WHERE id IS NOT NULL AND text IS NOT NULL GROUP BY id),
 changed AS (
   SELECT l.id, l.text, sha256(l.text) AS h FROM latest l LEFT JOIN doc_store d ON d.id = l.id
@@ -210,8 +210,8 @@ FROM doc_store GROUP BY status
 
 DEAD_LETTER_KEYS_SQL = """
 WITH per AS (
-  SELECT "offset", max(attempt) AS attempts, arg_max(key, attempt) AS key,
-         arg_max(causes, attempt) AS last_causes,
+  SELECT "offset", max(attempt) AS attempts, arg_max({'v': key}, attempt).v AS key,
+         arg_max({'v': causes}, attempt).v AS last_causes,
          bool_or(len(list_filter(causes, lambda c: ends_with(c.type, 'DeserializationException'))) > 0)
            AS undecodable
   FROM attempt_failures GROUP BY "offset"),
@@ -223,7 +223,8 @@ dead AS (
                 THEN substring(last_causes[-1].message, 1, 500)
               ELSE substring(regexp_extract(last_causes[-1].type, '([^.]*)$', 1), 1, 500) END AS error
   FROM per WHERE attempts >= 4 OR undecodable)
-SELECT key AS id, arg_max(error, "offset") AS error FROM dead WHERE key IS NOT NULL GROUP BY key
+SELECT key AS id, arg_max({'v': error}, "offset").v AS error FROM dead
+WHERE key IS NOT NULL GROUP BY key
 """
 
 FAILED_MARKED_SQL = f"""

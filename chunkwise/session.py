@@ -78,3 +78,17 @@ def ship_package(spark: SparkSession) -> None:
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if parent not in paths:
         env["PYTHONPATH"] = os.pathsep.join([parent, *paths])
+
+
+def spread(df):
+    """Round-robin `df` over the cluster when it has fewer partitions than cores.
+
+    Inputs stored as a few large files are read by a few tasks; the Python
+    stages (model calls, the search kernel) would then run on a few cores.
+    Large inputs already have enough partitions and are left as they are, so
+    this adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -32,7 +32,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def root():
-    return data_dir("sf0.01")
+    return os.environ.get("CHUNKWISE_TEST_ROOT") or data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
