@@ -84,8 +84,8 @@ FROM attempt_failures
 
 DEAD_LETTERS_SQL = f"""
 WITH per AS (
-  SELECT "offset", max(attempt) AS attempts, arg_max({'v': key}, attempt).v AS key,
-         arg_max({'v': value}, attempt).v AS value, arg_max({'v': causes}, attempt).v AS last_causes,
+  SELECT "offset", max(attempt) AS attempts, arg_max({{'v': key}}, attempt).v AS key,
+         arg_max({{'v': value}}, attempt).v AS value, arg_max({{'v': causes}}, attempt).v AS last_causes,
          bool_or(len(list_filter(causes, lambda c: ends_with(c.type, 'DeserializationException'))) > 0)
            AS undecodable
   FROM attempt_failures GROUP BY "offset")

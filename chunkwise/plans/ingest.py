@@ -359,14 +359,14 @@ FROM ({_VALID_RECORDS})
 """
 
 LATEST_EVENTS_SQL = f"""
-SELECT doc_id, max("offset") AS "offset", arg_max({'v': content}, "offset").v AS content,
-       arg_max({'v': sent_hash}, "offset").v AS content_hash
+SELECT doc_id, max("offset") AS "offset", arg_max({{'v': content}}, "offset").v AS content,
+       arg_max({{'v': sent_hash}}, "offset").v AS content_hash
 FROM ({_VALID_RECORDS}) GROUP BY doc_id
 """
 
 STREAMED_DOCUMENTS_SQL = f"""
-WITH w AS (SELECT doc_id, arg_max({'v': content}, "offset").v AS content,
-                  arg_max({'v': key}, "offset").v AS key
+WITH w AS (SELECT doc_id, arg_max({{'v': content}}, "offset").v AS content,
+                  arg_max({{'v': key}}, "offset").v AS key
            FROM ({_VALID_RECORDS}) GROUP BY doc_id)
 SELECT doc_id,
        CASE WHEN NOT starts_with(doc_id, 'fail') THEN 'READY'

@@ -112,8 +112,8 @@ SELECT id, text, created_at, embedding, 'PENDING' AS status, NULL::VARCHAR AS co
 INSERTED_DOCUMENTS_SQL = f"SELECT * FROM doc_store UNION ALL {MIGRATED_DOCUMENTS_SQL}"
 
 UPSERTED_DOCUMENTS_SQL = f"""
-WITH s AS (SELECT id, arg_max({'v': text}, seq).v AS text,
-                  arg_max({'v': received_at}, seq).v AS created
+WITH s AS (SELECT id, arg_max({{'v': text}}, seq).v AS text,
+                  arg_max({{'v': received_at}}, seq).v AS created
            FROM submissions WHERE id IS NOT NULL AND text IS NOT NULL GROUP BY id)
 SELECT coalesce(d.id, s.id) AS id,
        CASE WHEN s.id IS NOT NULL THEN s.text ELSE d.text END AS text,
