@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 
+def _c(x: Column | str) -> Column:
+    return F.col(x) if isinstance(x, str) else x
+
+
 def _d(x: Column) -> Column:
     return x.cast("double")
 
@@ -23,16 +27,17 @@ def has_dims(v: Column, dims: int) -> Column:
             & F.forall(v, lambda x: x.isNotNull()))
 
 
-def squared_l2(a: Column, b: Column) -> Column:
+def squared_l2(a: Column | str, b: Column | str) -> Column:
     return _fold(F.zip_with(a, b, lambda x, y: (_d(x) - _d(y)) * (_d(x) - _d(y))))
 
 
-def l2_distance(a: Column, b: Column) -> Column:
+def l2_distance(a: Column | str, b: Column | str) -> Column:
     """Euclidean distance (not squared); NULL if either side is NULL or lengths differ."""
+    a, b = _c(a), _c(b)
     return F.when(F.size(a) == F.size(b), F.sqrt(squared_l2(a, b)))
 
 
-def dot(a: Column, b: Column) -> Column:
+def dot(a: Column | str, b: Column | str) -> Column:
     return _fold(F.zip_with(a, b, lambda x, y: _d(x) * _d(y)))
 
 
@@ -40,8 +45,9 @@ def squared_norm(a: Column) -> Column:
     return _fold(F.transform(a, lambda x: _d(x) * _d(x)))
 
 
-def cosine_distance(a: Column, b: Column) -> Column:
+def cosine_distance(a: Column | str, b: Column | str) -> Column:
     """``1 - dot / (|a| |b|)``; NaN when either vector is zero, NULL when either is NULL."""
+    a, b = _c(a), _c(b)
     na, nb = squared_norm(a), squared_norm(b)
     value = F.lit(1.0) - dot(a, b) / (F.sqrt(na) * F.sqrt(nb))
     return (F.when(a.isNull() | b.isNull() | (F.size(a) != F.size(b)), F.lit(None).cast("double"))
@@ -49,11 +55,12 @@ def cosine_distance(a: Column, b: Column) -> Column:
             .otherwise(value))
 
 
-def cosine_similarity(a: Column, b: Column) -> Column:
+def cosine_similarity(a: Column | str, b: Column | str) -> Column:
     """``dot / (sqrt(|a|^2) sqrt(|b|^2))``; 0.0 when either vector is zero.
 
     Vectors of different lengths raise an error rather than being padded.
     """
+    a, b = _c(a), _c(b)
     na, nb = squared_norm(a), squared_norm(b)
     value = dot(a, b) / (F.sqrt(na) * F.sqrt(nb))
     checked = F.when(F.size(a) != F.size(b),
