@@ -40,8 +40,9 @@ def validate_requests(submissions: DataFrame, require_text: bool = False) -> Dat
 
 
 def accepted(submissions: DataFrame, require_text: bool = False) -> DataFrame:
-    """Submissions that pass validation."""
-    return submissions.filter(reject_reason(require_text).isNull())
+    """Submissions that pass validation (plain NOT NULL tests, so they reach the scan)."""
+    kept = submissions.filter(F.col("id").isNotNull() & F.col("text").isNotNull())
+    return kept.filter(~is_blank(F.col("text"))) if require_text else kept
 
 
 def rejected(submissions: DataFrame, require_text: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chunkwise.config import ASK_K, DIMS, NO_ANSWER
 from chunkwise.operators import rag
+from chunkwise.plans import search as search_sql
 from chunkwise.sources.tables import read_table
 
 
@@ -57,12 +58,12 @@ def _literal(text: str) -> str:
 
 
 _GATHERED = """
-WITH h AS (SELECT DISTINCT ON (query_id, rank) * FROM search_hits ORDER BY query_id, rank),
+WITH h AS (SELECT DISTINCT ON (query_id, rank) * FROM {hits} ORDER BY query_id, rank),
 g AS (SELECT query_id,
              string_agg('[source: ' || doc_id || '#' || chunk_id::VARCHAR || ']' || chr(10) || chunk_text,
                         chr(10) || chr(10) || '---' || chr(10) || chr(10) ORDER BY rank) AS context,
-             list({'doc_id': doc_id, 'chunk_id': chunk_id, 'chunk_text': chunk_text,
-                   'distance': distance} ORDER BY rank) AS sources,
+             list({{'doc_id': doc_id, 'chunk_id': chunk_id, 'chunk_text': chunk_text,
+                   'distance': distance}} ORDER BY rank) AS sources,
              arg_min(chunk_text || ' [' || doc_id || '#' || chunk_id::VARCHAR || ']', rank) AS top
       FROM h GROUP BY query_id),
 a AS (SELECT q.query_id, q.query, coalesce(g.context, '') AS context,
@@ -70,20 +71,28 @@ a AS (SELECT q.query_id, q.query, coalesce(g.context, '') AS context,
       FROM questions q LEFT JOIN g ON g.query_id = q.query_id WHERE q.query IS NOT NULL)
 """
 
-CITED_CONTEXT_SQL = _GATHERED + "SELECT query_id, context FROM a"
+_LOGGED = _GATHERED.format(hits="search_hits")
 
-NESTED_SOURCES_SQL = _GATHERED + "SELECT query_id, sources FROM a"
+CITED_CONTEXT_SQL = _LOGGED + "SELECT query_id, context FROM a"
 
-GROUNDED_PROMPTS_SQL = _GATHERED + f"""
+NESTED_SOURCES_SQL = _LOGGED + "SELECT query_id, sources FROM a"
+
+GROUNDED_PROMPTS_SQL = _LOGGED + f"""
 SELECT query_id, {_literal(rag.INSTRUCTIONS + chr(10) + 'Question:' + chr(10))} || query
        || chr(10) || chr(10) || 'Sources:' || chr(10) || context || chr(10) AS prompt FROM a
 """
 
-EXTRACTIVE_ANSWERS_SQL = _GATHERED + f"""
+EXTRACTIVE_ANSWERS_SQL = _LOGGED + f"""
 SELECT query_id, coalesce(top, {_literal(NO_ANSWER)}) AS answer FROM a
 """
 
-ANSWERS_FROM_HITS_SQL = _GATHERED + f"""
+ANSWERS_FROM_HITS_SQL = _LOGGED + f"""
+SELECT query_id, query AS question, context, coalesce(top, {_literal(NO_ANSWER)}) AS answer, sources
+FROM a
+"""
+
+ASKED_SQL = _GATHERED.format(
+    hits=f"({search_sql.nearest_chunks_sql(search_sql.text_questions_sql(ASK_K))})") + f"""
 SELECT query_id, query AS question, context, coalesce(top, {_literal(NO_ANSWER)}) AS answer, sources
 FROM a
 """
