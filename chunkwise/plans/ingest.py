@@ -13,10 +13,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from chunkwise.config import (CHUNK_LIMIT, DEFAULT_NOW, DIMS, FAILED, MAX_ATTEMPTS, PENDING,
-                              PROCESSING, READY, REINDEX_CHUNK_LIMIT)
+from chunkwise.config import (CHUNK_LIMIT, DEFAULT_NOW, DIMS, FAILED, FORCED_FAILURE_MESSAGE,
+                              MAX_ATTEMPTS, PENDING, PROCESSING, READY, REINDEX_CHUNK_LIMIT)
 from chunkwise.functions.text import content_hash
 from chunkwise.operators import chunking, lifecycle, upkeep
+from chunkwise.plans import search as search_sql
 from chunkwise.session import run_folder
 from chunkwise.sources.events import decode_events, encode_events, valid_events
 from chunkwise.sources.tables import read_table, write_table
@@ -376,3 +377,42 @@ SELECT doc_id,
             ELSE len({_chunks_sql('content', CHUNK_LIMIT)}) END::BIGINT AS n_chunks
 FROM w
 """
+
+INCREMENTAL_REPORT_SQL = f"""
+WITH latest AS (
+  SELECT id, arg_max({{'v': text}}, seq).v AS text FROM submissions
+  WHERE id IS NOT NULL AND text IS NOT NULL GROUP BY id),
+changed AS (
+  SELECT l.id, l.text, sha256(l.text) AS h, starts_with(l.id, 'fail') AS fails
+  FROM latest l LEFT JOIN doc_store d ON d.id = l.id
+  WHERE NOT coalesce(d.status = 'READY' AND d.content_hash = sha256(l.text), false)),
+stored AS (SELECT doc_id AS id, count(*) AS n FROM doc_chunks GROUP BY doc_id),
+ids AS (SELECT id FROM doc_store UNION SELECT id FROM latest)
+SELECT i.id,
+       CASE WHEN c.id IS NULL THEN d.status WHEN c.fails THEN 'FAILED' ELSE 'READY' END AS status,
+       CASE WHEN c.id IS NULL THEN d.content_hash ELSE c.h END AS content_hash,
+       CASE WHEN c.id IS NULL THEN d.last_error WHEN c.fails THEN '{FORCED_FAILURE_MESSAGE}' END
+         AS last_error,
+       CASE WHEN c.id IS NOT NULL AND NOT c.fails THEN len({_chunks_sql('c.text', CHUNK_LIMIT)})
+            ELSE coalesce(s.n, 0) END::BIGINT AS n_chunks
+FROM ids i LEFT JOIN doc_store d ON d.id = i.id LEFT JOIN changed c ON c.id = i.id
+LEFT JOIN stored s ON s.id = i.id
+"""
+
+_INDEXED_CHUNKS = f"""(
+  WITH c AS (SELECT id AS doc_id, {_chunks_sql('text', CHUNK_LIMIT)} AS pieces FROM doc_store
+             WHERE status IN ('PENDING', 'PROCESSING') AND NOT starts_with(id, 'fail'))
+  SELECT doc_id, (generate_subscripts(pieces, 1) - 1)::INTEGER AS chunk_id,
+         unnest(pieces) AS chunk_text FROM c) AS fresh"""
+
+INDEXED_CHUNK_TABLE_SQL = f"""
+WITH e AS ({search_sql.embedding_sql(_INDEXED_CHUNKS, "doc_id, chunk_id", "chunk_text")}),
+n AS (SELECT * FROM {_INDEXED_CHUNKS})
+SELECT c.* FROM doc_chunks c
+WHERE c.doc_id NOT IN (SELECT id FROM doc_store WHERE status IN ('PENDING', 'PROCESSING')
+                       AND NOT starts_with(id, 'fail'))
+UNION ALL
+SELECT n.doc_id, n.chunk_id, n.chunk_text, TIMESTAMPTZ '2025-07-01 00:00:00+00' AS created_at,
+       e.embedding
+FROM n JOIN e ON e.doc_id = n.doc_id AND e.chunk_id = n.chunk_id
+"""
