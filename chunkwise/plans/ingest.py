@@ -416,3 +416,32 @@ SELECT n.doc_id, n.chunk_id, n.chunk_text, TIMESTAMPTZ '2025-07-01 00:00:00+00'
        e.embedding
 FROM n JOIN e ON e.doc_id = n.doc_id AND e.chunk_id = n.chunk_id
 """
+
+def _latest_chunks(limit: int) -> str:
+    return f"""(
+  WITH l AS (SELECT id, arg_max({{'v': text}}, seq).v AS text FROM submissions
+             WHERE id IS NOT NULL AND text IS NOT NULL GROUP BY id),
+  c AS (SELECT id AS doc_id, {_chunks_sql('text', limit)} AS pieces FROM l)
+  SELECT doc_id, (generate_subscripts(pieces, 1) - 1)::INTEGER AS chunk_id,
+         unnest(pieces) AS chunk_text FROM c) AS fresh"""
+
+
+UPSERTED_CHUNK_TABLE_SQL = f"""
+WITH e AS ({search_sql.embedding_sql(_latest_chunks(CHUNK_LIMIT), "doc_id, chunk_id", "chunk_text")}),
+n AS (SELECT * FROM {_latest_chunks(CHUNK_LIMIT)})
+SELECT c.* FROM doc_chunks c
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.doc_id = c.doc_id AND n.chunk_id = c.chunk_id)
+UNION ALL
+SELECT n.doc_id, n.chunk_id, n.chunk_text, TIMESTAMPTZ '2025-07-01 00:00:00+00' AS created_at,
+       e.embedding
+FROM n JOIN e ON e.doc_id = n.doc_id AND e.chunk_id = n.chunk_id
+"""
+
+REINDEX_REPORT_SQL = f"""
+WITH l AS (SELECT id, arg_max({{'v': text}}, seq).v AS text FROM submissions
+           WHERE id IS NOT NULL AND text IS NOT NULL GROUP BY id)
+SELECT id, 'READY' AS status, NULL::VARCHAR AS content_hash,
+       TIMESTAMPTZ '2025-07-01 00:00:00+00' AS created_at,
+       len({_chunks_sql('text', REINDEX_CHUNK_LIMIT)})::BIGINT AS n_chunks
+FROM l
+"""
