@@ -50,7 +50,7 @@ def ask(spark: SparkSession, root: str, embedder: Callable | None = None,
                    embedder, model, dims, default_k)
 
 
-# Reference statements of the results above, in DuckDB SQL over the tables
+# SQL statements of the results above, for DuckDB over the tables
 # registered as views under their names; tests compare the jobs with them.
 
 def _literal(text: str) -> str:

@@ -63,7 +63,7 @@ def quarantine_corrupt(spark: SparkSession, root: str, out: str | None = None) -
     return corrupt
 
 
-# Reference statements of the results above, in DuckDB SQL over the tables
+# SQL statements of the results above, for DuckDB over the tables
 # registered as views under their names; tests compare the jobs with them.
 
 _ERROR_OF_CAUSES = """

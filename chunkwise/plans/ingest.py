@@ -287,7 +287,7 @@ def retry_failed(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
         "outcome")
 
 
-# Reference statements of the results above, in DuckDB SQL over the tables
+# SQL statements of the results above, for DuckDB over the tables
 # registered as views under their names; tests compare the jobs with them.
 
 _STRIP = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"

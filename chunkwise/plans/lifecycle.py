@@ -117,7 +117,7 @@ def requeue_failed(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
     return lifecycle.requeue_failed(docs, now)
 
 
-# Reference statements of the results above, in DuckDB SQL over the tables
+# SQL statements of the results above, for DuckDB over the tables
 # registered as views under their names; tests compare the jobs with them.
 
 VALID_EVENTS_SQL = """

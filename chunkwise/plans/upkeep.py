@@ -99,7 +99,7 @@ def import_vectors(spark: SparkSession, root: str, dims: int = DIMS,
     return vector_io.import_vectors(dump, dims)
 
 
-# Reference statements of the results above, in DuckDB SQL over the tables
+# SQL statements of the results above, for DuckDB over the tables
 # registered as views under their names; tests compare the jobs with them.
 
 _NOW = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"

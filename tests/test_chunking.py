@@ -46,7 +46,7 @@ def test_null_and_blank_texts_give_no_rows(spark):
     assert [(r.seq, r.chunk_id, r.chunk_text) for r in rows] == [(4, 0, "ok")]
 
 
-def _reference_chunks(text: str, limit: int) -> list[str]:
+def _expected_chunks(text: str, limit: int) -> list[str]:
     """Straightforward statement of the rule, used as a brute-force check."""
     import re
 
@@ -76,6 +76,6 @@ def test_chunk_laws(spark, texts, limit):
         pieces = [c for _, c in sorted(got.get(i, []))]
         assert [cid for cid, _ in sorted(got.get(i, []))] == list(range(len(pieces)))
         assert all(len(p) <= limit for p in pieces)
-        assert pieces == _reference_chunks(text, limit)
+        assert pieces == _expected_chunks(text, limit)
         kept = "".join(ch for ch in "".join(pieces) if ord(ch) > 0x20)
         assert kept == "".join(ch for ch in text if ord(ch) > 0x20)
