@@ -52,7 +52,7 @@ def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.record_batch({"feature": used, "n": total[used]})
 
-    counts = (docs.select(utf8(text_col).alias("text")).mapInArrow(count, "feature long, n long")
+    counts = (docs.select(utf8(F.lower(text_col)).alias("text")).mapInArrow(count, "feature long, n long")
               .groupBy("feature").agg(F.sum("n").alias("n")).toPandas())
     found = np.zeros(FEATURES)
     found[counts["feature"].to_numpy(np.int64)] = counts["n"]
@@ -247,7 +247,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ra
     receive stays bounded. Null and empty texts have no leaks, and items without an id or
     words are ignored; an item that occurs twice is reported once per document.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").filter(
+    items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).filter(
         F.col("item_id").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]")).distinct()
     groups = -(-items.count() // group)
     weights = word_weights(docs, text_col) if groups else None
@@ -256,7 +256,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ra
         some = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == number)
         if not some.isEmpty():
             found.append(_search(_space(some, weights, rank), F.col("bytes"), cosine, share))
-    return (docs.select(F.struct("*").alias("row"), utf8(text_col).alias("bytes"))
+    return (docs.select(F.struct("*").alias("row"), utf8(F.lower(text_col)).alias("bytes"))
             .select("row", F.concat(*found).alias("leaks")))
 
 
