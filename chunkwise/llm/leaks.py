@@ -24,6 +24,7 @@ class Space(NamedTuple):
     passages: np.ndarray  # unit vectors of the items' passages in the latent space
     owners: np.ndarray  # item of each passage
     items: list[tuple[int, list[bytes], int]]  # id, words, where the answer begins
+    features: list[np.ndarray]  # of each item's words
 
 
 def _cut(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -143,7 +144,8 @@ def _space(items: DataFrame, weights: np.ndarray, rank: int) -> Space:
         words = text.as_py().lower().split()
         ends = [i + 1 for i, w in enumerate(words[:-1]) if w[-1:] in b".?!"]
         known.append((int(key), words, ends[-1] if ends else len(words) // 2))
-    return Space(weights, row_of, basis, latent, owners, known)
+    features, first, *_ = _cut(texts)
+    return Space(weights, row_of, basis, latent, owners, known, np.split(features, first[1:-1]))
 
 
 def common_length(a: list[bytes], b: list[bytes]) -> list[int]:
@@ -202,7 +204,7 @@ def _search_piece(space: Space, texts: pa.Array, cosine: float, share: float) ->
     # A passage can't be closer to an item than its share of words that any item has.
     able = np.flatnonzero(known[end] - known[begin] >= cosine ** 2 * norm)
     hits: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-    for part in np.array_split(able, len(able) // 2000 + 1):
+    for part in np.array_split(able, len(able) // 500 + 1):
         size = (end - begin)[part]
         passage = np.repeat(np.arange(len(part)), size)
         at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(begin[part], size)
@@ -221,20 +223,20 @@ def _search_piece(space: Space, texts: pa.Array, cosine: float, share: float) ->
             if space.items[item][0] in hits[doc]:
                 continue
             key, words, answer_at = space.items[item]
-            own = begin[place] - first[doc], end[place] - first[doc]
-            begins = max(0, own[0] - len(words))
-            text = _words(texts, doc)[begins:own[1] + len(words)]
+            begins = max(first[doc], begin[place] - len(words))
+            ends = min(first[doc + 1], end[place] + len(words))
+            # Most candidates lack too many of the item's words, in whatever order.
+            if np.isin(space.features[item], features[begins:ends]).sum() < share * len(words):
+                continue
+            begins -= first[doc]
+            text = texts[int(doc)].as_py().lower().split()[begins:ends - first[doc]]
             if match := _verify(words, answer_at, text, share):
                 hits[doc][key] = (key, begins + match[0], begins + match[1], match[2])
     return [sorted(h.values()) for h in hits]
 
 
-def _words(texts: pa.Array, doc: int) -> list[bytes]:
-    return texts[int(doc)].as_py().lower().split()
-
-
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", rank: int = 256,
-               cosine: float = 0.3, share: float = 0.8, group: int = 1000) -> DataFrame:
+               cosine: float = 0.4, share: float = 0.8, group: int = 1000) -> DataFrame:
     """Each row as struct `row`, with the benchmark items found in it as array `leaks`.
 
     Documents and items are cut into overlapping passages. Their words, weighted by how
