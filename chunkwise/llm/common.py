@@ -110,9 +110,14 @@ class Substrings:
 
     def __init__(self, data: np.ndarray, fold_case: bool = False):
         values = _BYTE_VALUES[_FOLDED] if fold_case else _BYTE_VALUES
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values[data] * np.cumprod(np.full(len(data), _BASE)), out=self.sums[1:])
-        self.scale = np.cumprod(np.full(len(data) + 1, _BASE_INVERSE))
+        self.sums = np.full(len(data) + 1, _BASE)
+        np.cumprod(self.sums, out=self.sums)
+        for at in range(0, len(data), 1 << 18):  # keeps temporary arrays small
+            self.sums[at + 1:at + 1 + (1 << 18)] *= values[data[at:at + (1 << 18)]]
+        self.sums[0] = 0
+        np.cumsum(self.sums, out=self.sums)
+        self.scale = np.full(len(data) + 1, _BASE_INVERSE)
+        np.cumprod(self.scale, out=self.scale)
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.scale[starts])
@@ -120,8 +125,16 @@ class Substrings:
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                fold_case: bool = False) -> np.ndarray:
-    """A 64-bit hash of every word."""
-    return Substrings(data, fold_case).hashes(starts, ends)
+    """A 64-bit hash of every word, found a stretch of text at a time to save memory."""
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + (1 << 19), side="right")))
+        part = Substrings(data[begin:ends[last - 1]], fold_case)
+        hashes[first:last] = part.hashes(starts[first:last] - begin, ends[first:last] - begin)
+        first = last
+    return hashes
 
 
 def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -46,7 +46,6 @@ def remove_similar_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 2
                        F.struct(F.col(text_col).isNull().alias("no_text"), *rest).alias("rest"))
     blocks = blocks or text_blocks(docs, "text")
     docs = exchange.in_blocks(docs, "id", blocks)
-    slim = docs.drop("rest")
 
     def ask_segments(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         keys, lines, _ = _Lines(table, min_bytes).segments(max_edits)
@@ -69,7 +68,7 @@ def remove_similar_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 2
     def cut(_key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         return _Lines(table, min_bytes).without_earlier(answers)
 
-    by_block = slim.groupBy("block")
+    by_block = docs.groupBy("block")  # one shuffle of the texts serves all steps
     shared = exchange.answer(by_block.applyInArrow(ask_segments, exchange.REQUESTS),
                              _held_by_several_lines, np.uint64, only_chosen=True)
     equal = exchange.answer(by_block.applyInArrow(ask_lines, exchange.REQUESTS),
@@ -79,7 +78,7 @@ def remove_similar_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 2
                      ["key"], "line", 500)
     near = (close.repartition(*place).sortWithinPartitions(*place)
             .mapInPandas(lambda batches: _compare(batches, place, max_edits), exchange.ANSWERS))
-    kept = docs.groupBy("block").cogroup(equal.unionByName(near).groupBy("block")).applyInArrow(
+    kept = by_block.cogroup(equal.unionByName(near).groupBy("block")).applyInArrow(
         cut, StructType([docs.schema["rest"], StructField("text", StringType()),
                          StructField("n_lines", LongType()), StructField("n_removed", LongType())]))
     text = F.when(~F.col("rest.no_text"), F.col("text")).alias(text_col)
