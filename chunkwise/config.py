@@ -15,6 +15,9 @@ ASK_K = 5
 # Vector length of the stored tables and of the offline embedder.
 DIMS = 64
 
+# Vector length of the hosted embedding model.
+HOSTED_DIMS = 1536
+
 # Processing attempts per ingest event before it is dead-lettered (1 + 3 retries).
 MAX_ATTEMPTS = 4
 

@@ -39,14 +39,13 @@ def embed_texts(rows: DataFrame, embedder: Callable | None = None, dims: int = D
 
 
 def forced_failure(doc_id: Column) -> Column:
-    """The service's fault hook: documents whose id starts with ``fail`` never index."""
+    """The offline embedder's fault hook: it refuses documents whose id starts with ``fail``."""
     return F.when(F.startswith(doc_id, F.lit(FORCED_FAILURE_PREFIX)), F.lit(FORCED_FAILURE_MESSAGE))
 
 
 def index_attempt(units: DataFrame, now: datetime, embedder: Callable | None = None,
                   dims: int = DIMS, limit: int = CHUNK_LIMIT,
-                  fault: Callable[[Column], Column] | None = forced_failure,
-                  balance_partitions: int | None = None,
+                  fault: Callable[[Column], Column] | None = None,
                   stage: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Try once to index each unit of work: chunk, embed, keep all chunks or none.
 
@@ -57,16 +56,17 @@ def index_attempt(units: DataFrame, now: datetime, embedder: Callable | None = N
     success) and ``n_chunks``. A failed unit writes no chunk, so the stored
     chunks of its document stay as they were. With `stage`, embedded chunks are
     written there once and read back, so the model is called once per chunk
-    however often the result is used.
+    however often the result is used. `fault` maps a document id to an error that keeps
+    the document from being indexed; only the offline embedder has one by default.
     """
+    if fault is None and embedder is None:
+        fault = forced_failure
     fail = fault(F.col("doc_id")) if fault is not None else F.lit(None).cast("string")
     tagged = units.select("unit", "doc_id", F.col("text").alias("_text"), fail.alias("_fault"))
     pieces = (tagged.filter(F.col("_fault").isNull())
               .select("unit", "doc_id",
                       F.posexplode(chunks(F.col("_text"), limit)).alias("chunk_id", "chunk_text"))
               .withColumn("chunk_id", F.col("chunk_id").cast("int")))
-    if balance_partitions:
-        pieces = pieces.repartition(balance_partitions, "doc_id", "chunk_id")
     embedded = embed_texts(pieces, embedder, dims)
     if stage:
         embedded.write.mode("overwrite").parquet(stage)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from chunkwise.config import ASK_K, DIMS, NO_ANSWER
 from chunkwise.functions import models
 from chunkwise.schemas import HIT
-from chunkwise.operators.search import semantic_search
+from chunkwise.operators.search import knn_chunks, stored_questions
 
 # Fixed instructions at the head of every prompt (our own wording).
 INSTRUCTIONS = (
@@ -112,8 +112,15 @@ def answer_from_hits(questions: DataFrame, hits: DataFrame,
 
 def ask(questions: DataFrame, chunks: DataFrame, embedder: Callable | None = None,
         model: Callable | None = None, dims: int = DIMS, default_k: int = ASK_K) -> DataFrame:
-    """Retrieve the nearest chunks of each question's text, then answer with citations."""
-    hits = semantic_search(questions, chunks, embedder, dims, default_k)
-    answered = answer(with_hits(questions, hits), model)
-    return answered.select("query_id", F.col("query").alias("question"), "context", "answer",
-                           "sources")
+    """Retrieve the nearest chunks of each question's text, then answer with citations.
+
+    A question that couldn't be embedded has no answer (NULL), not a reply that the
+    sources don't hold one.
+    """
+    embedded = stored_questions(questions, embedder, dims)
+    answered = answer(with_hits(questions, knn_chunks(embedded, chunks, dims, default_k)), model)
+    failed = embedded.filter(F.col("embed_error").isNotNull()).select(
+        "query_id", F.lit(True).alias("_failed"))
+    return answered.join(failed, "query_id", "left").select(
+        "query_id", F.col("query").alias("question"), "context",
+        F.when(F.col("_failed").isNull(), F.col("answer")).alias("answer"), "sources")

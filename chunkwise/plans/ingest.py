@@ -50,9 +50,12 @@ def read_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish(events: DataFrame, path: str) -> None:
-    """Write keyed events as JSON lines, each key's events together and in seq order."""
+    """Write keyed events as JSON lines, each key's events together and in seq order.
+
+    What an earlier attempt of the same run left in `path` is replaced.
+    """
     (events.repartition("key").sortWithinPartitions("key", "seq")
-     .write.mode("append").json(path))
+     .write.mode("overwrite").json(path))
 
 
 def publish_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -113,7 +116,7 @@ def accept_submissions(spark: SparkSession, submissions: DataFrame, documents: D
 
     Returns ``(receipts, documents)`` as read back from storage.
     """
-    write_table(lifecycle.rejected(submissions), f"{out}/rejects", mode="append")
+    write_table(lifecycle.rejected(submissions), f"{out}/rejects")
     issued = _written(spark, receipts(submissions, documents), f"{out}/receipts")
     registered = _written(spark, register_receipts(submissions, documents, issued, now),
                           f"{out}/doc_store")
@@ -145,7 +148,7 @@ def incremental_ingest(spark: SparkSession, root: str, now: datetime = DEFAULT_N
     subs = read_table(spark, root, "submissions")
     docs = read_table(spark, root, "doc_store")
     chunks = read_table(spark, root, "doc_chunks")
-    write_table(lifecycle.rejected(subs), f"{out}/rejects", mode="append")
+    write_table(lifecycle.rejected(subs), f"{out}/rejects")
 
     changed = lifecycle.changed_submissions(subs, docs)
     units = changed.select(F.col("id").alias("unit"), F.col("id").alias("doc_id"), "text")

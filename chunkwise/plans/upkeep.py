@@ -42,11 +42,16 @@ def upsert_documents(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW
 def upsert_chunks(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
                   embedder: Callable | None = None, dims: int = DIMS,
                   limit: int = CHUNK_LIMIT) -> DataFrame:
-    """Chunk and embed the latest text of each submitted id; overwrite by (doc_id, chunk_id)."""
+    """Chunk and embed the latest text of each submitted id; overwrite by (doc_id, chunk_id).
+
+    A document of which any chunk fails to embed keeps its stored chunks.
+    """
     latest = lifecycle.latest_submissions(read_table(spark, root, "submissions"))
     pieces = chunking.chunk_documents(latest, limit, keep=("id",)).withColumnRenamed("id", "doc_id")
-    embedded = chunking.embed_texts(pieces, embedder, dims)
-    new = embedded.select("doc_id", "chunk_id", "chunk_text",
+    embedded = _written(spark, chunking.embed_texts(pieces, embedder, dims),
+                        f"{run_folder(spark, 'upsert_chunks')}/embedded")
+    failed = embedded.filter(F.col("embed_error").isNotNull()).select("doc_id").distinct()
+    new = embedded.join(failed, "doc_id", "left_anti").select("doc_id", "chunk_id", "chunk_text",
                           F.lit(now).cast("timestamp").alias("created_at"), "embedding")
     return upkeep.upsert_chunks(read_table(spark, root, "doc_chunks"), new)
 

@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # An event that names a member twice is still an event; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -80,15 +82,10 @@ def ship_package(spark: SparkSession) -> None:
         env["PYTHONPATH"] = os.pathsep.join([parent, *paths])
 
 
-def spread(df):
-    """Round-robin `df` over the cluster when it has fewer partitions than cores.
+def spread(df, partitions: int | None = None):
+    """Deal rows evenly to `partitions` tasks (default: the session's shuffle partitions).
 
-    Inputs stored as a few large files are read by a few tasks; the Python
-    stages (model calls, the search kernel) would then run on a few cores.
-    Large inputs already have enough partitions and are left as they are, so
-    this adds no shuffle at scale.
+    Model calls and the search kernel cost far more than moving their input, which may
+    come from a few large files.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

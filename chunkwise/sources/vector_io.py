@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from chunkwise.config import DIMS
 from chunkwise.functions.vectors import vector_literal
 
-_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def literal_pattern(dims: int) -> str:

@@ -24,26 +24,33 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from chunkwise.config import (CHUNK_LIMIT, DEFAULT_NOW, DIMS, FAILED, MAX_ATTEMPTS, PROCESSING,
                               READY, SEARCH_K)
 from chunkwise.functions.text import content_hash
-from chunkwise.operators import chunking, failures, search
+from chunkwise.operators import chunking, failures, lifecycle, search
 from chunkwise.plans.ingest import RECEIPT_COLUMNS, accept_submissions
 from chunkwise.schemas import DOCUMENTS
 from chunkwise.session import run_folder
 from chunkwise.sources.events import decode_events
-from chunkwise.sources.tables import read_table, stream_table, write_table
+from chunkwise.sources.tables import read_table, stream_table, table_path, write_table
 
 
 def _part(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at `path`; one that was never written has no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _read_parts(spark: SparkSession, path: str, schema: T.StructType,
                 before: int | None = None) -> DataFrame:
     """Rows of all batch folders below `path` (those before `before`), or none yet."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    df = _read_or_empty(spark, path, full)
     return df if before is None else df.filter(F.col("batch_id") < before)
 
 
@@ -133,6 +140,9 @@ def ingest_stream(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
         corrupt = decoded.filter(F.col("corrupt")).select(
             "offset", "key", "value", F.lit(1).alias("attempts"),
             F.lit("undecodable record").alias("error"))
+        # A record delivered again in a later batch has its dead letter already.
+        corrupt = corrupt.join(_read_parts(spark, f"{out}/dead_letters", DEAD_SCHEMA, before=batch_id)
+                               .select("offset"), "offset", "left_anti")
         winners = (decoded.filter(~F.col("corrupt"))
                    .groupBy("doc_id").agg(F.max_by(F.struct("offset", "key", "value", "content"),
                                                    "offset").alias("_e"))
@@ -279,12 +289,13 @@ def stream_dead_letters(spark: SparkSession, root: str, now: datetime = DEFAULT_
                         continuous: bool = False) -> DataFrame:
     """Emit each dead letter once, as soon as a record's last attempt has failed.
 
-    The failed-document updates (``id, error, updated_at``) are written beside
-    the dead letters, after them.
+    The failed-document updates (``id, error, updated_at``) are written beside the dead
+    letters, after them, and so are the rows of stored documents that become FAILED.
     """
     from chunkwise.schemas import ATTEMPT_FAILURES
 
     out = out or run_folder(spark, "stream_dead_letters")
+    documents = _read_or_empty(spark, table_path(root, "doc_store"), DOCUMENTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, _part(f"{out}/attempts", batch_id))
@@ -296,8 +307,11 @@ def stream_dead_letters(spark: SparkSession, root: str, now: datetime = DEFAULT_
                    .join(emitted, "offset", "left_anti"))
         write_table(letters, _part(f"{out}/dead_letters", batch_id))
         stored = spark.read.schema(DEAD_SCHEMA).parquet(_part(f"{out}/dead_letters", batch_id))
-        write_table(failures.failed_documents(stored).withColumn(
-            "updated_at", F.lit(now).cast("timestamp")), _part(f"{out}/failed_documents", batch_id))
+        failed = failures.failed_documents(stored)
+        write_table(failed.withColumn("updated_at", F.lit(now).cast("timestamp")),
+                    _part(f"{out}/failed_documents", batch_id))
+        marked = lifecycle.mark_failed(documents.join(failed.select("id"), "id", "left_semi"), failed, now)
+        write_table(marked, _part(f"{out}/documents", batch_id))
 
     stream = stream_table(spark, root, "attempt_failures", max_files_per_trigger)
     _drain(stream, handle, f"{out}/_checkpoint", continuous)
