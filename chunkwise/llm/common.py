@@ -123,20 +123,35 @@ class Substrings:
         return mix((self.sums[ends] - self.sums[starts]) * self.scale[starts])
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-               fold_case: bool = False) -> np.ndarray:
-    """A 64-bit hash of every word, found a stretch of text at a time to save memory."""
-    hashes = np.empty(len(starts), np.uint64)
+def stretches(starts: np.ndarray, ends: np.ndarray, size: int = 1 << 19) -> Iterator[slice]:
+    """Runs of neighbouring parts of a text that span about `size` bytes, so that work on them is small."""
     first = 0
     while first < len(starts):
-        begin = starts[first]
-        last = max(first + 1, int(np.searchsorted(ends, begin + (1 << 19), side="right")))
-        part = Substrings(data[begin:ends[last - 1]], fold_case)
-        hashes[first:last] = part.hashes(starts[first:last] - begin, ends[first:last] - begin)
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + size, side="right")))
+        yield slice(first, last)
         first = last
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               fold_case: bool = False) -> np.ndarray:
+    """A 64-bit hash of every word (or other part of the text, in order)."""
+    hashes = np.empty(len(starts), np.uint64)
+    for some in stretches(starts, ends):
+        begin = starts[some.start]
+        part = Substrings(data[begin:ends[some.stop - 1]], fold_case)
+        hashes[some] = part.hashes(starts[some] - begin, ends[some] - begin)
     return hashes
 
 
+def places_of(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Indices of the hashes that occur in `known`; a table of their low bits rules out most others."""
+    low = np.uint64((1 << 22) - 1)
+    seen = np.zeros(1 << 22, dtype=bool)
+    seen[known & low] = True
+    maybe = np.flatnonzero(seen[hashes & low])
+    return maybe[np.isin(hashes[maybe], known)]
+
+
 def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash of a sequence from the hashes of its two parts."""
     return mix(left * np.uint64(0x2545F4914F6CDD1D) + (right ^ np.uint64(0xA0761D6478BD642F)))

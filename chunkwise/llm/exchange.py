@@ -28,10 +28,15 @@ def in_blocks(docs: DataFrame, key: str, blocks: int) -> DataFrame:
     return docs.withColumn("block", F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int"))
 
 
+def _bucket_order(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each key, and the order that sorts by bucket; narrow integers sort fastest."""
+    share = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    return share, np.argsort(share, kind="stable")
+
+
 def pack(block: int, keys: np.ndarray, notes: np.ndarray, buckets: int) -> pa.Table:
     """One row per bucket with the keys (and a note on each) that fall into it, in given order."""
-    share = (keys % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(share, kind="stable")
+    share, order = _bucket_order(keys, buckets)
     keys, notes = keys[order], notes[order]
     used, first = np.unique(share[order], return_index=True)
     last = np.append(first[1:], len(keys))
@@ -73,7 +78,6 @@ def align(answers: pa.Table, keys: np.ndarray, buckets: int, dtype) -> np.ndarra
     """The answers to a request for `keys`, in the order of `keys`."""
     rows = answers.sort_by("bucket")
     values, _ = unpack(rows.column("answers"), dtype)
-    order = np.argsort((keys % np.uint64(buckets)).astype(np.int64), kind="stable")
     aligned = np.empty(len(keys), dtype)
-    aligned[order] = values
+    aligned[_bucket_order(keys, buckets)[1]] = values
     return aligned

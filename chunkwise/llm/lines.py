@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from chunkwise.llm import exchange
-from chunkwise.llm.common import Substrings, by_cell, buffers, in_cells, join_hashes, text_blocks, utf8
+from chunkwise.llm.common import (Substrings, by_cell, buffers, hash_words, in_cells, join_hashes,
+                                  places_of, stored, stretches, text_blocks, utf8)
 
 _NO_ID = np.iinfo(np.int64).max
+_LINE = np.uint64(1 << 63)  # marks hashes of whole lines among those of segments
 _MANY = 0  # note of a segment that several different lines of one block share
 _NEAR = -1  # bucket of answers about similar lines; all others are about equal ones
 _EARLIER = np.dtype([("line", "<u8"), ("id", "<i8"), ("place", "<i8")])
@@ -47,19 +49,13 @@ def remove_similar_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 2
     blocks = blocks or text_blocks(docs, "text")
     docs = exchange.in_blocks(docs, "id", blocks)
 
-    def ask_segments(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        keys, lines, _ = _Lines(table, min_bytes).segments(max_edits)
-        order = np.lexsort((lines, keys))
-        keys, lines = keys[order], lines[order]
-        first = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-        at = np.flatnonzero(first)
-        last = np.append(at[1:], len(keys)) - 1
-        notes = np.where(lines[at] == lines[last], lines[at], np.uint64(_MANY)) if len(at) else lines
-        return exchange.pack(key[0].as_py(), keys[at], notes, blocks)
-
-    def ask_lines(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        found = _Lines(table, min_bytes)
-        return exchange.pack(key[0].as_py(), found.unique, found.ids[found.first], blocks)
+    def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        lines = _Lines(table, min_bytes)
+        keys, owners = lines.segments(max_edits)
+        order, at, least, most = _extremes(keys, lines.hashes[owners].view(np.int64))
+        return exchange.pack(
+            key[0].as_py(), np.concatenate([keys[order[at]], lines.hashes[lines.distinct]]),
+            np.concatenate([np.where(least == most, least, _MANY), lines.ids[lines.distinct]]), blocks)
 
     def candidates(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         shared, _ = exchange.unpack(answers.column("answers"), np.uint64)
@@ -69,14 +65,13 @@ def remove_similar_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 2
         return _Lines(table, min_bytes).without_earlier(answers)
 
     by_block = docs.groupBy("block")  # one shuffle of the texts serves all steps
-    shared = exchange.answer(by_block.applyInArrow(ask_segments, exchange.REQUESTS),
-                             _held_by_several_lines, np.uint64, only_chosen=True)
-    equal = exchange.answer(by_block.applyInArrow(ask_lines, exchange.REQUESTS),
-                            _later_than_first, np.int64, only_chosen=True)
+    requests = by_block.applyInArrow(ask, exchange.REQUESTS)
+    shared = exchange.answer(requests, _held_by_several_lines, np.int64, only_chosen=True)
+    equal = exchange.answer(requests, _later_than_first, np.int64, only_chosen=True)
+    alike = stored(by_block.cogroup(shared.groupBy("block")).applyInArrow(candidates, _CANDIDATES),
+                   "similar-lines")
     place = ["key", "low", "high"]
-    close = in_cells(by_block.cogroup(shared.groupBy("block")).applyInArrow(candidates, _CANDIDATES),
-                     ["key"], "line", 500)
-    near = (close.repartition(*place).sortWithinPartitions(*place)
+    near = (in_cells(alike, ["key"], "line", 500).repartition(*place).sortWithinPartitions(*place)
             .mapInPandas(lambda batches: _compare(batches, place, max_edits), exchange.ANSWERS))
     kept = by_block.cogroup(equal.unionByName(near).groupBy("block")).applyInArrow(
         cut, StructType([docs.schema["rest"], StructField("text", StringType()),
@@ -102,41 +97,41 @@ class _Lines:
         self.long = np.flatnonzero(ends - starts >= min_bytes)
         self.starts, self.ends = starts[self.long], ends[self.long]
         self.ids, self.places = ids[row[self.long]], self.long - np.searchsorted(row, row)[self.long]
-        self.parts = Substrings(self.data)
-        self.hashes = self.parts.hashes(self.starts, self.ends) | np.uint64(1)
-        self.unique, self.first, self.which = np.unique(
-            self.hashes, return_index=True, return_inverse=True)
+        self.hashes = hash_words(self.data, self.starts, self.ends) | _LINE
+        self.distinct = np.sort(np.unique(self.hashes, return_index=True)[1])
 
-    def segments(self, max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def segments(self, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
         """Keys of every different line's segments and of the substrings that may equal them.
 
-        Returns the key, the line's hash, and the line's index, for lines as long as the
-        segmented one or up to `max_edits` longer.
+        Returns the key and the line's index, for lines as long as the segmented one or
+        up to `max_edits` longer.
         """
-        starts, lengths = self.starts[self.first], (self.ends - self.starts)[self.first]
-        keys, owners = [], []
-        number = np.arange(len(starts))
-        for shorter in range(max_edits + 1):
-            length = lengths - shorter
-            for k in range(max_edits + 1):
-                a = length * k // (max_edits + 1)
-                b = length * (k + 1) // (max_edits + 1)
-                left = max_edits - k
-                for shift in range(max(-k, shorter - left), min(k, shorter + left) + 1):
-                    fits = np.flatnonzero((a + shift >= 0) & (b + shift <= lengths))
-                    part = self.parts.hashes((starts + a + shift)[fits], (starts + b + shift)[fits])
-                    keys.append(join_hashes(part, (length[fits] * 64 + k).astype(np.uint64)))
-                    owners.append(number[fits])
-        owners = np.concatenate(owners)
-        return np.concatenate(keys), self.unique[owners], owners
+        starts, ends = self.starts[self.distinct], self.ends[self.distinct]
+        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for some in stretches(starts, ends):
+            begin, lengths = starts[some.start], (ends - starts)[some]
+            parts = Substrings(self.data[begin:ends[some.stop - 1]])
+            for shorter in range(max_edits + 1):
+                length = lengths - shorter
+                for k in range(max_edits + 1):
+                    a = length * k // (max_edits + 1)
+                    b = length * (k + 1) // (max_edits + 1)
+                    left = max_edits - k
+                    for shift in range(max(-k, shorter - left), min(k, shorter + left) + 1):
+                        fits = np.flatnonzero((a + shift >= 0) & (b + shift <= lengths))
+                        at = starts[some][fits] - begin + shift
+                        part = parts.hashes(at + a[fits], at + b[fits])
+                        keys.append(join_hashes(part, (length[fits] * 64 + k).astype(np.uint64)))
+                        owners.append(some.start + fits)
+        return np.concatenate(keys) & ~_LINE, self.distinct[np.concatenate(owners)]
 
     def candidates(self, block: int, shared: np.ndarray, max_edits: int) -> pa.Table:
-        keys, lines, owners = self.segments(max_edits)
-        chosen = np.flatnonzero(np.isin(keys, shared))
-        at = self.first[owners[chosen]]
+        keys, owners = self.segments(max_edits)
+        chosen = places_of(keys, shared)
+        at = owners[chosen]
         return pa.table({
             "key": keys[chosen].view(np.int64), "block": pa.array(np.full(len(at), block), pa.int32()),
-            "line": lines[chosen].view(np.int64), "id": self.ids[at], "place": self.places[at],
+            "line": self.hashes[at].view(np.int64), "id": self.ids[at], "place": self.places[at],
             "text": pa.array([self.data[a:b].tobytes() for a, b in zip(self.starts[at], self.ends[at])],
                              pa.binary())})
 
@@ -145,7 +140,7 @@ class _Lines:
         equal, _ = exchange.unpack(answers.filter(pa.compute.invert(near)).column("answers"), np.uint64)
         similar, _ = exchange.unpack(answers.filter(near).column("answers"), _EARLIER)
         gone = np.ones(len(self.long), dtype=bool)
-        gone[self.first] = np.isin(self.unique, equal)
+        gone[self.distinct] = np.isin(self.hashes[self.distinct], equal)
         similar = similar[np.lexsort((similar["place"], similar["id"], similar["line"]))]
         lines, first = np.unique(similar["line"], return_index=True)
         at = np.searchsorted(lines, self.hashes)
@@ -158,29 +153,42 @@ class _Lines:
         removed = np.zeros(len(starts), dtype=bool)
         removed[self.long[gone]] = True
         edges = np.searchsorted(row, np.arange(len(self.table) + 1))
-        data = self.data.tobytes()
-        texts = [b"\n".join([data[starts[i]:ends[i]] for i in range(a, b) if not removed[i]])
-                 for a, b in zip(edges[:-1], edges[1:])]
+        n_removed = np.diff(np.concatenate([[0], np.cumsum(removed)])[edges])
+        texts = []
+        for a, b, some in zip(edges[:-1], edges[1:], n_removed):
+            runs = [(starts[a], ends[b - 1])] if not some else [
+                (starts[i], ends[i]) for i in a + np.flatnonzero(~removed[a:b])]
+            texts.append(b"\n".join([self.data[i:j].tobytes() for i, j in runs]))
         return pa.table({"rest": self.table.column("rest"),
                          "text": pa.array(texts, pa.binary()).cast(pa.string()),
-                         "n_lines": np.diff(edges),
-                         "n_removed": np.diff(np.concatenate([[0], np.cumsum(removed)])[edges])})
+                         "n_lines": np.diff(edges), "n_removed": n_removed})
+
+
+def _extremes(keys: np.ndarray, notes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The order that sorts the keys, where each different key begins in it, its least and largest note."""
+    order = np.argsort(keys)
+    ordered, notes = keys[order], notes[order]
+    at = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(keys)])
+    return order, at, np.minimum.reduceat(notes, at), np.maximum.reduceat(notes, at)
 
 
 def _held_by_several_lines(keys: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    _, which = np.unique(keys, return_inverse=True)
-    size = which.max(initial=-1) + 1
-    least, most = np.full(size, np.iinfo(np.uint64).max, np.uint64), np.zeros(size, np.uint64)
-    np.minimum.at(least, which, lines)
-    np.maximum.at(most, which, lines)
-    return ((least != most) | (least == _MANY))[which]
+    """Which requests ask about a segment that different lines share."""
+    segments = np.flatnonzero(keys < _LINE)
+    order, at, least, most = _extremes(keys[segments], lines[segments])
+    chosen = np.zeros(len(keys), dtype=bool)
+    chosen[segments[order]] = np.repeat((least != most) | (least == _MANY),
+                                        np.diff(np.append(at, len(order))))
+    return chosen
 
 
 def _later_than_first(keys: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    _, which = np.unique(keys, return_inverse=True)
-    first = np.full(which.max(initial=-1) + 1, _NO_ID)
-    np.minimum.at(first, which, documents)
-    return documents > first[which]
+    """Which requests ask about a whole line that an earlier document holds too."""
+    lines = np.flatnonzero(keys >= _LINE)
+    order, at, first, _ = _extremes(keys[lines], documents[lines])
+    chosen = np.zeros(len(keys), dtype=bool)
+    chosen[lines[order]] = documents[lines[order]] > np.repeat(first, np.diff(np.append(at, len(order))))
+    return chosen
 
 
 def _compare(batches: Iterator[pd.DataFrame], place: list[str], max_edits: int) -> Iterator[pd.DataFrame]:
