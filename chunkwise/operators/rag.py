@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from chunkwise.config import ASK_K, DIMS, NO_ANSWER
 from chunkwise.functions import models
+from chunkwise.functions.vectors import has_dims
 from chunkwise.schemas import HIT
 from chunkwise.operators.search import knn_chunks, stored_questions
 
@@ -124,3 +125,14 @@ def ask(questions: DataFrame, chunks: DataFrame, embedder: Callable | None = Non
     return answered.join(failed, "query_id", "left").select(
         "query_id", F.col("query").alias("question"), "context",
         F.when(F.col("_failed").isNull(), F.col("answer")).alias("answer"), "sources")
+
+
+def ask_from_vectors(questions: DataFrame, chunks: DataFrame, model: Callable | None = None,
+                     dims: int = DIMS, default_k: int = ASK_K) -> DataFrame:
+    """Like :func:`ask`, but search with the vector that came with each question.
+
+    Questions whose vector can't be searched give no row (see `unusable_questions`).
+    """
+    usable = questions.filter(has_dims(F.col("embedding"), dims))
+    answered = answer(with_hits(usable, knn_chunks(usable, chunks, dims, default_k)), model)
+    return answered.select("query_id", F.col("query").alias("question"), "context", "answer", "sources")

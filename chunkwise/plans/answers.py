@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chunkwise.config import ASK_K, DIMS, NO_ANSWER
 from chunkwise.operators import rag
+from chunkwise.operators.search import unusable_questions
 from chunkwise.plans import search as search_sql
-from chunkwise.sources.tables import read_table
+from chunkwise.session import run_folder
+from chunkwise.sources.tables import read_table, write_table
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -50,6 +52,18 @@ def ask(spark: SparkSession, root: str, embedder: Callable | None = None,
                    embedder, model, dims, default_k)
 
 
+def ask_from_vectors(spark: SparkSession, root: str, model: Callable | None = None, dims: int = DIMS,
+                     default_k: int = ASK_K, out: str | None = None) -> DataFrame:
+    """Answer questions from the vectors their clients sent; no text is embedded.
+
+    Questions with a missing or unfit vector go to the table `unusable` below `out`.
+    """
+    questions = read_table(spark, root, "questions")
+    write_table(unusable_questions(questions.filter("query is not null"), dims),
+                f"{out or run_folder(spark, 'ask_from_vectors')}/unusable")
+    return rag.ask_from_vectors(questions, read_table(spark, root, "doc_chunks"), model, dims, default_k)
+
+
 # SQL statements of the results above, for DuckDB over the tables
 # registered as views under their names; tests compare the jobs with them.
 
@@ -96,3 +110,9 @@ ASKED_SQL = _GATHERED.format(
 SELECT query_id, query AS question, context, coalesce(top, {_literal(NO_ANSWER)}) AS answer, sources
 FROM a
 """
+
+ASKED_WITH_VECTORS_SQL = _GATHERED.format(
+    hits=f"({search_sql.nearest_chunks_sql(search_sql.usable_questions_sql(ASK_K))})") + f"""
+SELECT query_id, query AS question, context, coalesce(top, {_literal(NO_ANSWER)}) AS answer, sources
+FROM a SEMI JOIN (SELECT query_id FROM questions WHERE len(embedding) = {DIMS}) v USING (query_id)
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from chunkwise.config import DEFAULT_NOW, FORCED_FAILURE_PREFIX, PENDING
 from chunkwise.operators import failures, lifecycle
 from chunkwise.session import run_folder
-from chunkwise.sources.events import valid_events
+from chunkwise.sources.events import named_documents
 from chunkwise.sources.tables import read_table, write_table
 
 
@@ -44,7 +44,7 @@ def register_pending(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW
 
 def picked_up_ids(spark: SparkSession, root: str) -> DataFrame:
     """Documents named by a decodable event of the ingest topic."""
-    return valid_events(read_table(spark, root, "ingest_log")).select(F.col("doc_id").alias("id"))
+    return named_documents(read_table(spark, root, "ingest_log"))
 
 
 def indexed_ids(spark: SparkSession, root: str) -> DataFrame:

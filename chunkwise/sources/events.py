@@ -106,3 +106,12 @@ def decode_events(log: DataFrame) -> DataFrame:
 def valid_events(log: DataFrame) -> DataFrame:
     """Decoded records that name a document and carry content."""
     return decode_events(log).filter(~F.col("corrupt"))
+
+
+def named_documents(log: DataFrame) -> DataFrame:
+    """`id` of the document of every valid record; a redelivered record comes again.
+
+    Reads no more than that, so jobs that only need to know the documents shuffle no texts.
+    """
+    return (log.select(decode_value(F.col("value")).alias("event")).filter(~F.col("event.corrupt"))
+            .select(F.col("event.doc_id").alias("id")))
