@@ -16,7 +16,6 @@ from chunkwise.llm.common import (Substrings, by_cell, buffers, hash_words, in_c
                                   places_of, stored, stretches, text_blocks, utf8)
 
 _NO_ID = np.iinfo(np.int64).max
-_LINE = np.uint64(1 << 63)  # marks hashes of whole lines among those of segments
 _MANY = 0  # note of a segment that several different lines of one block share
 _NEAR = -1  # bucket of answers about similar lines; all others are about equal ones
 _EARLIER = np.dtype([("line", "<u8"), ("id", "<i8"), ("place", "<i8")])
@@ -49,13 +48,15 @@ def remove_similar_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 2
     blocks = blocks or text_blocks(docs, "text")
     docs = exchange.in_blocks(docs, "id", blocks)
 
-    def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    def ask_segments(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         lines = _Lines(table, min_bytes)
         keys, owners = lines.segments(max_edits)
         order, at, least, most = _extremes(keys, lines.hashes[owners].view(np.int64))
-        return exchange.pack(
-            key[0].as_py(), np.concatenate([keys[order[at]], lines.hashes[lines.distinct]]),
-            np.concatenate([np.where(least == most, least, _MANY), lines.ids[lines.distinct]]), blocks)
+        return exchange.pack(key[0].as_py(), keys[order[at]], np.where(least == most, least, _MANY), blocks)
+
+    def ask_lines(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        lines = _Lines(table, min_bytes)
+        return exchange.pack(key[0].as_py(), lines.hashes[lines.distinct], lines.ids[lines.distinct], blocks)
 
     def candidates(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         shared, _ = exchange.unpack(answers.column("answers"), np.uint64)
@@ -65,9 +66,10 @@ def remove_similar_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 2
         return _Lines(table, min_bytes).without_earlier(answers)
 
     by_block = docs.groupBy("block")  # one shuffle of the texts serves all steps
-    requests = by_block.applyInArrow(ask, exchange.REQUESTS)
-    shared = exchange.answer(requests, _held_by_several_lines, np.int64, only_chosen=True)
-    equal = exchange.answer(requests, _later_than_first, np.int64, only_chosen=True)
+    shared = exchange.answer(by_block.applyInArrow(ask_segments, exchange.REQUESTS),
+                             _held_by_several_lines, np.int64, only_chosen=True)
+    equal = exchange.answer(by_block.applyInArrow(ask_lines, exchange.REQUESTS),
+                            _later_than_first, np.int64, only_chosen=True)
     alike = stored(by_block.cogroup(shared.groupBy("block")).applyInArrow(candidates, _CANDIDATES),
                    "similar-lines")
     place = ["key", "low", "high"]
@@ -97,7 +99,7 @@ class _Lines:
         self.long = np.flatnonzero(ends - starts >= min_bytes)
         self.starts, self.ends = starts[self.long], ends[self.long]
         self.ids, self.places = ids[row[self.long]], self.long - np.searchsorted(row, row)[self.long]
-        self.hashes = hash_words(self.data, self.starts, self.ends) | _LINE
+        self.hashes = hash_words(self.data, self.starts, self.ends) | np.uint64(1)  # never _MANY
         self.distinct = np.sort(np.unique(self.hashes, return_index=True)[1])
 
     def segments(self, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +125,7 @@ class _Lines:
                         part = parts.hashes(at + a[fits], at + b[fits])
                         keys.append(join_hashes(part, (length[fits] * 64 + k).astype(np.uint64)))
                         owners.append(some.start + fits)
-        return np.concatenate(keys) & ~_LINE, self.distinct[np.concatenate(owners)]
+        return np.concatenate(keys), self.distinct[np.concatenate(owners)]
 
     def candidates(self, block: int, shared: np.ndarray, max_edits: int) -> pa.Table:
         keys, owners = self.segments(max_edits)
@@ -173,42 +175,46 @@ def _extremes(keys: np.ndarray, notes: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _held_by_several_lines(keys: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    """Which requests ask about a segment that different lines share."""
-    segments = np.flatnonzero(keys < _LINE)
-    order, at, least, most = _extremes(keys[segments], lines[segments])
+    order, at, least, most = _extremes(keys, lines)
     chosen = np.zeros(len(keys), dtype=bool)
-    chosen[segments[order]] = np.repeat((least != most) | (least == _MANY),
-                                        np.diff(np.append(at, len(order))))
+    chosen[order] = np.repeat((least != most) | (least == _MANY), np.diff(np.append(at, len(keys))))
     return chosen
 
 
 def _later_than_first(keys: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Which requests ask about a whole line that an earlier document holds too."""
-    lines = np.flatnonzero(keys >= _LINE)
-    order, at, first, _ = _extremes(keys[lines], documents[lines])
+    order, at, first, _ = _extremes(keys, documents)
     chosen = np.zeros(len(keys), dtype=bool)
-    chosen[lines[order]] = documents[lines[order]] > np.repeat(first, np.diff(np.append(at, len(order))))
+    chosen[order] = documents[order] > np.repeat(first, np.diff(np.append(at, len(keys))))
     return chosen
 
 
 def _compare(batches: Iterator[pd.DataFrame], place: list[str], max_edits: int) -> Iterator[pd.DataFrame]:
-    """For each line of a cell, the earliest line similar to it."""
+    """For each line of a cell, the earliest line similar to it.
+
+    An edit changes at most two of a line's byte counts by one, so most pairs are ruled
+    out by their counts before they are compared.
+    """
     for rows in by_cell(batches, place):
-        lines = rows.sort_values(["id", "place"]).drop_duplicates("line")
-        if len(lines) < 2:
+        lines = rows["line"].to_numpy()
+        if (lines == lines[0]).all():
             continue
-        texts, hashes = lines["text"].tolist(), lines["line"].tolist()
+        order = np.lexsort((rows["place"].to_numpy(), rows["id"].to_numpy()))
+        at = order[np.sort(np.unique(lines[order], return_index=True)[1])]
+        texts = rows["text"].to_numpy()[at]
+        counts = np.stack([np.bincount(np.frombuffer(t, np.uint8) & 31, minlength=32) for t in texts])
         earlier = {}
-        for later in range(1, len(texts)):
-            for sooner in range(later):
+        for later in range(1, len(at)):
+            apart = np.abs(counts[:later] - counts[later]).sum(axis=1)
+            for sooner in np.flatnonzero(apart <= 2 * max_edits):
                 if within_edits(texts[sooner], texts[later], max_edits):
-                    earlier[hashes[later]] = (lines["id"].iat[sooner], lines["place"].iat[sooner])
+                    earlier[lines[at[later]]] = rows["id"].iat[at[sooner]], rows["place"].iat[at[sooner]]
                     break
-        found = rows[rows["line"].isin(earlier.keys())]
-        if len(found):
-            answers = [np.array([(np.int64(line).view(np.uint64), *earlier[line])], _EARLIER).tobytes()
-                       for line in found["line"]]
-            yield pd.DataFrame({"block": found["block"].to_numpy(), "bucket": _NEAR, "answers": answers})
+        if earlier:
+            found = np.flatnonzero(np.isin(lines, list(earlier)))
+            answers = [np.array([(line.view(np.uint64), *earlier[line])], _EARLIER).tobytes()
+                       for line in lines[found]]
+            yield pd.DataFrame({"block": rows["block"].to_numpy()[found], "bucket": _NEAR,
+                                "answers": answers})
 
 
 def within_edits(a: bytes, b: bytes, most: int) -> bool:
