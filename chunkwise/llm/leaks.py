@@ -16,7 +16,7 @@ PASSAGE = 48  # words; passages start every half of it
 
 
 class Space(NamedTuple):
-    """What executors need to search: its size is bounded by FEATURES, rank and group size."""
+    """What executors need to search: its size is bounded by FEATURES and the group's passages."""
 
     weights: np.ndarray  # inverse frequency of every feature
     row_of: np.ndarray  # row of a feature in `basis`, or -1
@@ -130,11 +130,12 @@ def latent_basis(items: DataFrame, weights: np.ndarray, rank: int,
     return used, left[:, strength > 1e-9 * strength.max(initial=0)].astype(np.float32)
 
 
-def _space(items: DataFrame, weights: np.ndarray, rank: int) -> Space:
-    used, basis = latent_basis(items, weights, rank)
+def _space(items: DataFrame, weights: np.ndarray) -> Space:
     rows = items.orderBy("item_id", "text").toPandas()
     texts = pa.array([(t or "").encode() for t in rows["text"]], pa.binary())
     passage, feature, value, owners = _passage_matrix(texts, weights)
+    # With a dimension for every passage the projection loses nothing of any of them.
+    used, basis = latent_basis(items, weights, len(owners) + 8)
     row_of = np.full(FEATURES, -1, np.int32)
     row_of[used] = np.arange(len(used))
     latent = np.zeros((len(owners), basis.shape[1]), np.float32)
@@ -235,8 +236,8 @@ def _search_piece(space: Space, texts: pa.Array, cosine: float, share: float) ->
     return [sorted(h.values()) for h in hits]
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", rank: int = 256,
-               cosine: float = 0.4, share: float = 0.8, group: int = 1000) -> DataFrame:
+def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", cosine: float = 0.4,
+               share: float = 0.8, group: int = 200) -> DataFrame:
     """Each row as struct `row`, with the benchmark items found in it as array `leaks`.
 
     Documents and items are cut into overlapping passages. Their words, weighted by how
@@ -245,8 +246,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ra
     if the document has `share` of its words in their order, within one and a half times
     its length, among them half of its answer (its last sentence, or second half).
 
-    Benchmarks of over `group` items are searched in groups, so that what executors
-    receive stays bounded. Null and empty texts have no leaks, and items without an id or
+    Benchmarks of over `group` items are searched in groups of about that size, each in a
+    latent space with room for all its passages. Null and empty texts have no leaks, and items without an id or
     words are ignored; an item that occurs twice is reported once per document.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).filter(
@@ -257,7 +258,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ra
     for number in range(groups):
         some = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == number)
         if not some.isEmpty():
-            found.append(_search(_space(some, weights, rank), F.col("bytes"), cosine, share))
+            found.append(_search(_space(some, weights), F.col("bytes"), cosine, share))
     return (docs.select(F.struct("*").alias("row"), utf8(F.lower(text_col)).alias("bytes"))
             .select("row", F.concat(*found).alias("leaks")))
 
