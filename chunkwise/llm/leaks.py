@@ -12,32 +12,27 @@ from pyspark.sql import functions as F
 from chunkwise.llm.common import buffers, find_words, hash_words, mix, text_pieces, utf8
 
 FEATURES = 1 << 18  # words are hashed to this many columns
-PASSAGE = 48  # words; passages start every half of it
+BLOCK = 16  # words; documents are searched in windows of whole blocks
 
 
 class Space(NamedTuple):
-    """What executors need to search: its size is bounded by FEATURES and the group's passages."""
+    """What executors need to search: its size is bounded by FEATURES and the group's items."""
 
-    weights: np.ndarray  # inverse frequency of every feature
     row_of: np.ndarray  # row of a feature in `basis`, or -1
-    basis: np.ndarray
-    passages: np.ndarray  # unit vectors of the items' passages in the latent space
-    owners: np.ndarray  # item of each passage
+    basis: np.ndarray  # latent vectors of weighted features; the last row is zero
+    vectors: np.ndarray  # of the items in the latent space, those of equal `spans` together
+    least: np.ndarray  # product with its vector that any copy of an item reaches
+    spans: np.ndarray  # blocks that hold any copy of an item
     items: list[tuple[int, list[bytes], int]]  # id, words, where the answer begins
     features: list[np.ndarray]  # of each item's words
 
 
-def _cut(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Features of all words, their places, and start and end of every passage with its row."""
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all words, and the index of the first word of each text (and the end)."""
     data, rows = buffers(texts)
     starts, ends, first = find_words(data, rows)
-    features = (hash_words(data, starts, ends, fold_case=True) % np.uint64(FEATURES)).astype(np.int64)
-    counts = np.diff(first)
-    passages = np.where(counts > 0, np.maximum(1, -(-counts // (PASSAGE // 2)) - 1), 0)
-    row = np.repeat(np.arange(len(counts)), passages)
-    nth = np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)
-    begin = first[:-1][row] + nth * (PASSAGE // 2)
-    return features, first, row, begin, np.minimum(begin + PASSAGE, first[1:][row])
+    words = hash_words(data, starts, ends, fold_case=True)
+    return (words % np.uint64(FEATURES)).astype(np.int64), first
 
 
 def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -46,10 +41,7 @@ def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         total = np.zeros(FEATURES, np.int64)
         for batch in batches:
             for piece in text_pieces(batch, "text"):
-                data, rows = buffers(piece.column(0))
-                starts, ends, _ = find_words(data, rows)
-                words = hash_words(data, starts, ends, fold_case=True)
-                total += np.bincount((words % np.uint64(FEATURES)).astype(np.int64), minlength=FEATURES)
+                total += np.bincount(_features(piece.column(0))[0], minlength=FEATURES)
         used = np.flatnonzero(total)
         yield pa.record_batch({"feature": used, "n": total[used]})
 
@@ -60,17 +52,14 @@ def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log((found.sum() + 2) / (found + 1)).astype(np.float32)
 
 
-def _passage_matrix(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """TF-IDF entries (passage, feature, value) with unit rows, and each passage's text."""
-    features, _, row, begin, end = _cut(texts)
-    size = end - begin
-    passage = np.repeat(np.arange(len(row)), size)
-    at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(begin, size)
-    cells, count = np.unique(passage * FEATURES + features[at], return_counts=True)
-    passage, feature = cells // FEATURES, cells % FEATURES
-    value = count * weights[feature]
-    norm = np.sqrt(np.bincount(passage, value ** 2, minlength=len(row)))
-    return passage, feature, value / np.maximum(norm, 1e-9)[passage], row
+def _item_matrix(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Entries (item, feature, value) with unit rows, and the length that each row had."""
+    features, first = _features(texts)
+    cells = np.unique(np.repeat(np.arange(len(texts)), np.diff(first)) * FEATURES + features)
+    item, feature = cells // FEATURES, cells % FEATURES
+    value = weights[feature].astype(np.float64)
+    norm = np.maximum(np.sqrt(np.bincount(item, value ** 2, minlength=len(texts))), 1e-9)
+    return item, feature, value / norm[item], norm
 
 
 def _signs(features: np.ndarray, rank: int) -> np.ndarray:
@@ -81,10 +70,10 @@ def _signs(features: np.ndarray, rank: int) -> np.ndarray:
 
 def latent_basis(items: DataFrame, weights: np.ndarray, rank: int,
                  rounds: int = 2) -> tuple[np.ndarray, np.ndarray]:
-    """Randomised SVD of the items' TF-IDF passages: features used, and their latent vectors.
+    """Randomised SVD of the items' weighted words: features used, and their latent vectors.
 
-    A random start is multiplied by the passage matrix and its transpose a few times.
-    Tasks multiply their own passages and send one partial sum per feature; only the
+    A random start is multiplied by the item matrix and its transpose a few times.
+    Tasks multiply their own items and send one partial sum per feature; only the
     orthogonalisation of the bounded result runs in the driver.
     """
     schema = "part int, feature long, sums binary"
@@ -108,12 +97,12 @@ def latent_basis(items: DataFrame, weights: np.ndarray, rank: int,
         def run(batches):
             for batch in batches:
                 for piece in text_pieces(batch, "text", 1 << 19):
-                    passage, feature, value, row = _passage_matrix(piece.column(0), weights)
+                    item, feature, value, _ = _item_matrix(piece.column(0), weights)
                     used, which = np.unique(feature, return_inverse=True)
                     start = _signs(used, rank) if known is None else vectors[np.searchsorted(known, used)]
-                    latent, sums = np.zeros((len(row), rank)), np.zeros((len(used), rank))
-                    np.add.at(latent, passage, value[:, None] * start[which])
-                    np.add.at(sums, which, value[:, None] * latent[passage])
+                    latent, sums = np.zeros((piece.num_rows, rank)), np.zeros((len(used), rank))
+                    np.add.at(latent, item, value[:, None] * start[which])
+                    np.add.at(sums, which, value[:, None] * latent[item])
                     yield pa.record_batch(packed(used, sums))
 
         sums = (items.select(utf8("text").alias("text")).mapInArrow(run, schema)
@@ -130,23 +119,45 @@ def latent_basis(items: DataFrame, weights: np.ndarray, rank: int,
     return used, left[:, strength > 1e-9 * strength.max(initial=0)].astype(np.float32)
 
 
-def _space(items: DataFrame, weights: np.ndarray) -> Space:
-    rows = items.orderBy("item_id", "text").toPandas()
-    texts = pa.array([(t or "").encode() for t in rows["text"]], pa.binary())
-    passage, feature, value, owners = _passage_matrix(texts, weights)
-    # With a dimension for every passage the projection loses nothing of any of them.
-    used, basis = latent_basis(items, weights, len(owners) + 8)
+def _needed(words: int, share: float) -> int:
+    return max(1, int(np.ceil(share * words)))
+
+
+def _longest(words: int) -> int:
+    """Most words of a document over which a copy of an item may stretch."""
+    return int(1.5 * words + 4)
+
+
+def _least_product(features: np.ndarray, weights: np.ndarray, share: float) -> float:
+    """Squared weight that stays of an item's different words when its heaviest ones are exchanged."""
+    _, which, count = np.unique(features, return_inverse=True, return_counts=True)
+    each = np.sort(weights[features].astype(np.float64) ** 2 / count[which])
+    return each[:_needed(len(features), share)].sum()
+
+
+def _space(items: DataFrame, weights: np.ndarray, share: float) -> Space:
+    rows = sorted(((row.item_id, row.text.encode()) for row in items.collect()),
+                  key=lambda row: (len(row[1].split()), row))
+    texts = pa.array([text for _, text in rows], pa.binary())
+    item, feature, value, norm = _item_matrix(texts, weights)
+    # With a dimension for every item the projection loses nothing of any of them.
+    used, basis = latent_basis(items, weights, len(texts) + 8)
     row_of = np.full(FEATURES, -1, np.int32)
     row_of[used] = np.arange(len(used))
-    latent = np.zeros((len(owners), basis.shape[1]), np.float32)
-    np.add.at(latent, passage, value[:, None].astype(np.float32) * basis[row_of[feature]])
+    vectors = np.zeros((len(texts), basis.shape[1]), np.float32)
+    np.add.at(vectors, item, value[:, None].astype(np.float32) * basis[row_of[feature]])
     known = []
-    for key, text in zip(rows["item_id"], texts):
-        words = text.as_py().lower().split()
+    for key, text in rows:
+        words = text.split()
         ends = [i + 1 for i, w in enumerate(words[:-1]) if w[-1:] in b".?!"]
-        known.append((int(key), words, ends[-1] if ends else len(words) // 2))
-    features, first, *_ = _cut(texts)
-    return Space(weights, row_of, basis, latent, owners, known, np.split(features, first[1:-1]))
+        known.append((key, words, ends[-1] if ends else len(words) // 2))
+    features, first = _features(texts)
+    features = np.split(features, first[1:-1])
+    least = np.array([_least_product(f, weights, share) for f in features]) / norm
+    # A copy may begin with the last word of a block.
+    spans = np.array([-(-(_longest(len(f)) - 1) // BLOCK) + 1 for f in features])
+    basis = np.vstack([basis * weights[used, None], np.zeros((1, basis.shape[1]), np.float32)])
+    return Space(row_of, basis, vectors, 0.999 * least, spans, known, features)
 
 
 def common_length(a: list[bytes], b: list[bytes]) -> list[int]:
@@ -165,7 +176,7 @@ def common_length(a: list[bytes], b: list[bytes]) -> list[int]:
 
 def _verify(item: list[bytes], answer_at: int, near: list[bytes], share: float) -> tuple[int, int, int] | None:
     """Where `near` holds enough of the item in order, closely spaced, with its answer."""
-    need, at = max(1, int(np.ceil(share * len(item)))), 0
+    need, at = _needed(len(item), share), 0
     spare, answer = len(item) - need, item[answer_at:]
     while True:
         lengths = common_length(item, near[at:])
@@ -175,7 +186,7 @@ def _verify(item: list[bytes], answer_at: int, near: list[bytes], share: float)
         back = common_length(item[::-1], near[at:end][::-1])
         start = end - 1 - next(i for i, n in enumerate(back) if n >= need)
         found = near[max(0, start - spare):end + spare]
-        if end - start <= 1.5 * len(item) + 4 and 2 * common_length(answer, found)[-1] >= len(answer):
+        if end - start <= _longest(len(item)) and 2 * common_length(answer, found)[-1] >= len(answer):
             return start, end, common_length(item, found)[-1]
         at = start + 1
 
@@ -183,12 +194,12 @@ def _verify(item: list[bytes], answer_at: int, near: list[bytes], share: float)
 _FOUND = "array<struct<item_id:long,first_word:long,end_word:long,common_words:long>>"
 
 
-def _search(space: Space, text: Column, cosine: float, share: float) -> Column:
+def _search(space: Space, text: Column, share: float) -> Column:
     @F.arrow_udf(_FOUND)
     def search(texts: pa.Array) -> pa.Array:
         found = []
         for piece in text_pieces(pa.record_batch([texts], names=["text"]), "text"):
-            found += _search_piece(space, piece.column(0), cosine, share)
+            found += _search_piece(space, piece.column(0), share)
         names = ["item_id", "first_word", "end_word", "common_words"]
         return pa.array([[dict(zip(names, hit)) for hit in hits] for hits in found],
                         pa.list_(pa.struct([(n, pa.int64()) for n in names])))
@@ -196,58 +207,79 @@ def _search(space: Space, text: Column, cosine: float, share: float) -> Column:
     return search(text)
 
 
-def _search_piece(space: Space, texts: pa.Array, cosine: float, share: float) -> list[list[tuple]]:
-    features, first, row, begin, end = _cut(texts)
-    energy = space.weights[features] ** 2
-    sums = lambda values: np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
-    whole, known = sums(energy), sums(energy * (space.row_of[features] >= 0))
-    norm = whole[end] - whole[begin]
-    # A passage can't be closer to an item than its share of words that any item has.
-    able = np.flatnonzero(known[end] - known[begin] >= cosine ** 2 * norm)
+def _products(space: Space, features: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Products of each block's different words with all items, by way of the latent space."""
+    block = np.repeat(np.arange(len(begin)), np.diff(begin, append=len(features)))
+    known = np.full((len(begin), BLOCK), -1, np.int32)
+    known[block, np.arange(len(features)) - begin[block]] = space.row_of[features]
+    known.sort(axis=1)
+    known[:, 1:][known[:, 1:] == known[:, :-1]] = -1
+    products = np.empty((len(begin), len(space.items)), np.float32)
+    for at in range(0, len(begin), 500):
+        latent = space.basis[known[at:at + 500, 0]]
+        for column in known[at:at + 500, 1:].T:
+            latent += space.basis[column]
+        products[at:at + 500] = latent @ space.vectors.T
+    return products
+
+
+def _candidates(space: Space, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks and items where the windows that begin there may hold the item."""
+    blocks, items = [], []
+    total, width = products.copy(), 1
+    for span in np.unique(space.spans):
+        own = np.flatnonzero(space.spans >= span)
+        for width in range(width, min(span, len(products))):
+            total[:-width, own[0]:] += products[width:, own[0]:]
+        width = max(width, span)
+        own = own[space.spans[own] == span]
+        near = total[:, own[0]:own[-1] + 1] >= space.least[own]
+        at, which = np.divmod(np.flatnonzero(near), len(own))
+        blocks.append(at)
+        items.append(own[which])
+    blocks, items = np.concatenate(blocks), np.concatenate(items)
+    order = np.lexsort((items, blocks))
+    return blocks[order], items[order]
+
+
+def _search_piece(space: Space, texts: pa.Array, share: float) -> list[list[tuple]]:
+    features, first = _features(texts)
+    blocks = -(-np.diff(first) // BLOCK)
+    row = np.repeat(np.arange(len(texts)), blocks)
+    begin = first[row] + (np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * BLOCK
     hits: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-    for part in np.array_split(able, len(able) // 500 + 1):
-        size = (end - begin)[part]
-        passage = np.repeat(np.arange(len(part)), size)
-        at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(begin[part], size)
-        inside = space.row_of[features[at]] >= 0
-        passage, feature = passage[inside], features[at][inside]
-        if not len(feature):
+    if not len(begin):
+        return [[] for _ in hits]
+    for place, item in zip(*_candidates(space, _products(space, features, begin))):
+        doc = row[place]
+        key, words, answer_at = space.items[item]
+        if key in hits[doc]:
+            continue
+        begins = max(first[doc], begin[place] - len(words))
+        ends = min(first[doc + 1], begin[place] + space.spans[item] * BLOCK + len(words))
+        # Most candidates lack too many of the item's words, in whatever order.
+        if np.isin(space.features[item], features[begins:ends]).sum() < _needed(len(words), share):
             continue
-        vectors = space.basis[space.row_of[feature]] * space.weights[feature][:, None]
-        edges = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
-        latent = np.add.reduceat(vectors, edges, axis=0)
-        part = part[passage[edges]]
-        near = latent @ space.passages.T >= cosine * np.sqrt(norm[part])[:, None]
-        for which, other in zip(*np.nonzero(near)):
-            place, item = part[which], space.owners[other]
-            doc = row[place]
-            if space.items[item][0] in hits[doc]:
-                continue
-            key, words, answer_at = space.items[item]
-            begins = max(first[doc], begin[place] - len(words))
-            ends = min(first[doc + 1], end[place] + len(words))
-            # Most candidates lack too many of the item's words, in whatever order.
-            if np.isin(space.features[item], features[begins:ends]).sum() < share * len(words):
-                continue
-            begins -= first[doc]
-            text = texts[int(doc)].as_py().lower().split()[begins:ends - first[doc]]
-            if match := _verify(words, answer_at, text, share):
-                hits[doc][key] = (key, begins + match[0], begins + match[1], match[2])
+        begins -= first[doc]
+        text = texts[int(doc)].as_py().split()[begins:ends - first[doc]]
+        if match := _verify(words, answer_at, text, share):
+            hits[doc][key] = (key, int(begins + match[0]), int(begins + match[1]), match[2])
     return [sorted(h.values()) for h in hits]
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", cosine: float = 0.4,
-               share: float = 0.8, group: int = 200) -> DataFrame:
+def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", share: float = 0.8,
+               group: int = 200) -> DataFrame:
     """Each row as struct `row`, with the benchmark items found in it as array `leaks`.
 
-    Documents and items are cut into overlapping passages. Their words, weighted by how
-    rare they are in all documents, are projected into a latent space fitted to the items;
-    items whose cosine with a passage reaches `cosine` are candidates. A candidate counts
+    Words, weighted by how rare they are in all documents, are projected into a latent
+    space fitted to the items. An item is a candidate where a window of a document comes
+    as near to it as a copy must that lacks the rarest words it may lack, whatever else
+    the window holds. Windows are as long as copies of the item can be. A candidate counts
     if the document has `share` of its words in their order, within one and a half times
     its length, among them half of its answer (its last sentence, or second half).
 
     Benchmarks of over `group` items are searched in groups of about that size, each in a
-    latent space with room for all its passages. Null and empty texts have no leaks, and items without an id or
+    latent space with room for all its items. Null and empty texts have no leaks, and items without an id or
     words are ignored; an item that occurs twice is reported once per document.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).filter(
@@ -258,7 +290,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", co
     for number in range(groups):
         some = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == number)
         if not some.isEmpty():
-            found.append(_search(_space(some, weights), F.col("bytes"), cosine, share))
+            found.append(_search(_space(some, weights, share), F.col("bytes"), share))
     return (docs.select(F.struct("*").alias("row"), utf8(F.lower(text_col)).alias("bytes"))
             .select("row", F.concat(*found).alias("leaks")))
 
