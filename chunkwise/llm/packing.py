@@ -29,22 +29,22 @@ class Encoder:
     """Token ids of texts by the merges of a byte-level `tokenizers` file.
 
     The file's vocabulary runs in tiktoken, which gives the same ids several times faster.
-    Strings of special tokens are ordinary text.
+    The file's added tokens are found in texts and get their own ids.
     """
 
     def __init__(self, tokenizer_file: str, split: str = SPLIT):
         model = json.loads(tokenizers.Tokenizer.from_file(tokenizer_file).to_str())
-        special = {token["content"] for token in model["added_tokens"]}
+        special = {token["content"]: token["id"] for token in model["added_tokens"]}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [byte for byte in range(256) if byte not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         ranks = {bytes(byte_of[c] for c in token): rank
                  for token, rank in model["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=ranks,
-                                          special_tokens={})
+                                          special_tokens=special)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text), "<u4")
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
