@@ -20,8 +20,9 @@ WINDOW = 24
 CLASSES = {
     "hex": (r"(?<![A-Za-z0-9])(?=[0-9A-Fa-f]*[0-9])(?=[0-9A-Fa-f]*[A-Fa-f])[0-9A-Fa-f]{24,}"
             r"(?![A-Za-z0-9])", 3.0),
-    "base64": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])[A-Za-z0-9+/_-]{24,}",
+    "base64": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{24,}",
                4.0),
+    "lower": (r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{24,}(?![A-Za-z0-9])", 3.7),
 }
 # Strings that look random but are public: samples, alphabets, UUIDs, words joined by marks.
 ALLOWED = (r"EXAMPLE|(?i:abcdefghijklm|0123456789)"
@@ -51,8 +52,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .withColumn("known", F.concat("assign", "access", "hex")))
     for name, (pattern, bits) in CLASSES.items():
         found = found.withColumn(f"random_{name}", _random_parts(_matches(text, pattern, 3), bits, allowed))
-    random = F.filter(F.concat(*[f"random_{name}" for name in CLASSES]), lambda m: ~F.exists(
-        "known", lambda k: (k.start < m.end) & (m.start < k.end)))
+    apart_from = lambda others: lambda m: ~F.exists(others, lambda k: (k.start < m.end) & (m.start < k.end))
+    # Candidates in lower case may be parts of those in mixed case.
+    found = found.withColumn("random_lower", F.filter("random_lower", apart_from("random_base64")))
+    random = F.filter(F.concat(*[f"random_{name}" for name in CLASSES]), apart_from("known"))
     spans = F.transform(F.concat("known", F.array_distinct(random)), lambda m: F.struct(
         m.start, m.rank, m.end, F.element_at(F.array(*map(F.lit, KINDS)), m.rank + 1).alias("kind")))
     return found.select(id_col, F.array_sort(spans).alias("secrets"))
