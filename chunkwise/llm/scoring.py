@@ -98,7 +98,7 @@ class _Tokens:
 
     def counts(self, answers: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Training counts of each token, of its predecessor, and of both in a row."""
-        totals = exchange.align(answers, self.keys, buckets, np.uint32).astype(np.float64)
+        totals = exchange.align(answers, self.keys, buckets, np.int64).astype(np.float64)
         single, pair = np.split(totals[self.which], 2)
         context = np.concatenate([[0.0], single[:-1]])[:len(single)]
         context[self.first[:-1]] = single[self.first[1:] - 1]
@@ -146,7 +146,7 @@ def _event_table(context, bins, n, ratio) -> pa.Table:
 
 def _totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     _, which = np.unique(keys, return_inverse=True)
-    return np.bincount(which, counts)[which].astype(np.uint32) if len(keys) else counts
+    return np.bincount(which, counts)[which].astype(np.int64) if len(keys) else counts
 
 
 def _sizes(table: pa.Table) -> pa.Table:

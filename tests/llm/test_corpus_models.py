@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from chunkwise.llm import quality
+from chunkwise.llm import quality, scoring
 from chunkwise.llm.scoring import score_documents
 
 
@@ -28,6 +28,11 @@ def test_scores(spark):
     assert score_documents(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_totals_exceed_32_bits():
+    keys, counts = np.array([5, 6, 5], np.uint64), np.array([3 << 30, 1, 3 << 30], np.uint32)
+    assert scoring._totals(keys, counts).tolist() == [6 << 30, 1, 6 << 30]
+
+
 def test_text_counts(spark):
     text = "a b c d e\na b c d e\n\né# $x\n \n"
     counts = spark.createDataFrame([(text,), (None,)], "t string").select(
