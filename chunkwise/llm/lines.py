@@ -28,7 +28,7 @@ def remove_similar_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 2
     """Remove every line that is within `max_edits` edits of an earlier line.
 
     Lines end at newlines; those under `min_bytes` bytes stay. Edits insert, delete or
-    change one byte of the UTF-8 text. Earlier means in a document with a smaller id, or
+    change one character (code point). Earlier means in a document with a smaller id, or
     further up in the same one, whether that line stays or not. Returns all columns of
     `docs`, the text without the removed lines, and n_lines and n_removed (which replace
     columns of these names).
@@ -111,8 +111,13 @@ class _Lines:
         starts, ends = self.starts[self.distinct], self.ends[self.distinct]
         keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for some in stretches(starts, ends):
-            begin, lengths = starts[some.start], (ends - starts)[some]
-            parts = Substrings(self.data[begin:ends[some.stop - 1]])
+            begin = starts[some.start]
+            text = self.data[begin:ends[some.stop - 1]]
+            parts = Substrings(text)
+            # Where each character begins, and the first character and the length of each line.
+            places = np.append(np.flatnonzero((text & 0xC0) != 0x80), len(text))
+            first = np.searchsorted(places, starts[some] - begin)
+            lengths = np.searchsorted(places, ends[some] - begin) - first
             for shorter in range(max_edits + 1):
                 length = lengths - shorter
                 for k in range(max_edits + 1):
@@ -121,8 +126,8 @@ class _Lines:
                     left = max_edits - k
                     for shift in range(max(-k, shorter - left), min(k, shorter + left) + 1):
                         fits = np.flatnonzero((a + shift >= 0) & (b + shift <= lengths))
-                        at = starts[some][fits] - begin + shift
-                        part = parts.hashes(at + a[fits], at + b[fits])
+                        at = first[fits] + shift
+                        part = parts.hashes(places[at + a[fits]], places[at + b[fits]])
                         keys.append(join_hashes(part, (length[fits] * 64 + k).astype(np.uint64)))
                         owners.append(some.start + fits)
         return np.concatenate(keys), self.distinct[np.concatenate(owners)]
@@ -191,7 +196,7 @@ def _later_than_first(keys: np.ndarray, documents: np.ndarray) -> np.ndarray:
 def _compare(batches: Iterator[pd.DataFrame], place: list[str], max_edits: int) -> Iterator[pd.DataFrame]:
     """For each line of a cell, the earliest line similar to it.
 
-    An edit changes at most two of a line's byte counts by one, so most pairs are ruled
+    An edit changes at most two of a line's character counts by one, so most pairs are ruled
     out by their counts before they are compared.
     """
     for rows in by_cell(batches, place):
@@ -201,7 +206,7 @@ def _compare(batches: Iterator[pd.DataFrame], place: list[str], max_edits: int)
         order = np.lexsort((rows["place"].to_numpy(), rows["id"].to_numpy()))
         at = order[np.sort(np.unique(lines[order], return_index=True)[1])]
         texts = rows["text"].to_numpy()[at]
-        counts = np.stack([np.bincount(np.frombuffer(t, np.uint8) & 31, minlength=32) for t in texts])
+        counts = np.stack([np.bincount(_characters(t) & 31, minlength=32) for t in texts])
         earlier = {}
         for later in range(1, len(at)):
             apart = np.abs(counts[:later] - counts[later]).sum(axis=1)
@@ -217,30 +222,37 @@ def _compare(batches: Iterator[pd.DataFrame], place: list[str], max_edits: int)
                                 "answers": answers})
 
 
+def _characters(text: bytes) -> np.ndarray:
+    """The code points of a UTF-8 text; bytes that are none count one by one."""
+    if text.isascii():
+        return np.frombuffer(text, np.uint8)
+    return np.frombuffer(text.decode("utf-8", "surrogateescape").encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
 def within_edits(a: bytes, b: bytes, most: int) -> bool:
-    """Whether at most `most` insertions, deletions and changes turn `a` into `b`.
+    """Whether at most `most` characters inserted, deleted or changed turn `a` into `b`, both in UTF-8.
 
     Works on the part between the common beginning and end. Only diagonals within `most`
     of the main one matter; for each number of edits their states are the bits of one
-    integer, moved on together for each byte of `b`.
+    integer, moved on together for each character of `b`.
     """
-    if abs(len(a) - len(b)) > most:
+    x, y = _characters(a), _characters(b)
+    if abs(len(x) - len(y)) > most:
         return False
-    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
-    n = min(len(a), len(b))
+    n = min(len(x), len(y))
     differ = np.flatnonzero(x[:n] != y[:n])
     start = int(differ[0]) if len(differ) else n
-    differ = np.flatnonzero(x[len(a) - n + start:][::-1] != y[len(b) - n + start:][::-1])
+    differ = np.flatnonzero(x[len(x) - n + start:][::-1] != y[len(y) - n + start:][::-1])
     end = int(differ[0]) if len(differ) else n - start
-    a, b = a[start:len(a) - end], b[start:len(b) - end]
+    a, b = x[start:len(x) - end].tolist(), y[start:len(y) - end].tolist()
     band = (1 << 2 * most + 1) - 1
     places: dict[int, int] = {}
-    for i, byte in enumerate(a):
-        places[byte] = places.get(byte, 0) | 1 << i + most
-    # Bit d of state e: with e edits, i + d - most bytes of `a` are used up after i of `b`.
+    for i, character in enumerate(a):
+        places[character] = places.get(character, 0) | 1 << i + most
+    # Bit d of state e: with e edits, i + d - most characters of `a` are used up after i of `b`.
     states = [(1 << most + 1 + e) - (1 << most) & band for e in range(most + 1)]
-    for i, byte in enumerate(b):
-        match = places.get(byte, 0) >> i & band
+    for i, character in enumerate(b):
+        match = places.get(character, 0) >> i & band
         moved = [states[0] & match]
         for e in range(1, most + 1):
             moved.append((states[e] & match | states[e - 1] | states[e - 1] >> 1 | moved[-1] << 1) & band)

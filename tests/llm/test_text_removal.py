@@ -34,6 +34,14 @@ def test_edit_distance():
         assert within_edits(a.encode(), b.encode(), most) == (edits(a, b) <= most), (a, b, most)
 
 
+def test_edits_count_characters(spark):
+    line = "сегодня 今天天气很好我们去公园散步"
+    lines = [line, line[:9] + "明" + line[10:-1], "жз" + line, line[:5] + "🎉" + line[5:], "жзи" + line[::-1]]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = remove_similar_lines(docs, blocks=2).collect()
+    assert sorted(r.doc_id for r in found if r.n_removed) == [1, 2, 3]
+
+
 @pytest.mark.parametrize("window, blocks", [(3, 1), (8, 5), (20, 5)])
 def test_repeated_passages(spark, window, blocks):
     rng = random.Random(2)
