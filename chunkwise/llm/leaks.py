@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,8 @@ from chunkwise.llm.common import buffers, find_words, hash_words, mix, text_piec
 
 FEATURES = 1 << 18  # words are hashed to this many columns
 BLOCK = 16  # words; documents are searched in windows of whole blocks
+_PUNCTUATION = np.array([unicodedata.category(chr(i))[0] == "P" for i in range(1 << 16)])
+_ASCII_PUNCTUATION = np.where(np.arange(256) < 128, _PUNCTUATION[:256], False)
 
 
 class Space(NamedTuple):
@@ -27,12 +30,40 @@ class Space(NamedTuple):
     features: list[np.ndarray]  # of each item's words
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Features of all words, and the index of the first word of each text (and the end)."""
+def _punctuation(data: np.ndarray) -> np.ndarray:
+    """Which bytes of a UTF-8 text belong to punctuation marks."""
+    marks = _ASCII_PUNCTUATION[data]
+    for width, low, high in (2, 0xC2, 0xE0), (3, 0xE0, 0xF0):
+        at = np.flatnonzero((data >= low) & (data < high))
+        at = at[at + width <= len(data)]
+        code = data[at].astype(np.int64) & (0xFF >> width + 1)
+        for i in range(1, width):
+            code = code << 6 | data[at + i] & 63
+        at = at[_PUNCTUATION[code]]
+        for i in range(width):
+            marks[at + i] = True
+    return marks
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, start and end of every word in them, and the first word of each text.
+
+    Punctuation around a word is left out; words of nothing else stay whole.
+    """
     data, rows = buffers(texts)
     starts, ends, first = find_words(data, rows)
-    words = hash_words(data, starts, ends, fold_case=True)
-    return (words % np.uint64(FEATURES)).astype(np.int64), first
+    marks = _punctuation(data)
+    edge = np.flatnonzero(marks[starts] | marks[ends - 1])
+    solid = np.append(np.flatnonzero(~marks), len(data))
+    begin = solid[np.searchsorted(solid, starts[edge])]
+    edge, begin = edge[begin < ends[edge]], begin[begin < ends[edge]]
+    ends[edge] = solid[np.searchsorted(solid, ends[edge]) - 1] + 1
+    starts[edge] = begin
+    return data, starts, ends, first
+
+
+def _features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return (hash_words(data, starts, ends, fold_case=True) % np.uint64(FEATURES)).astype(np.int64)
 
 
 def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -41,7 +72,7 @@ def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         total = np.zeros(FEATURES, np.int64)
         for batch in batches:
             for piece in text_pieces(batch, "text"):
-                total += np.bincount(_features(piece.column(0))[0], minlength=FEATURES)
+                total += np.bincount(_features(*_words(piece.column(0))[:3]), minlength=FEATURES)
         used = np.flatnonzero(total)
         yield pa.record_batch({"feature": used, "n": total[used]})
 
@@ -54,7 +85,8 @@ def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 def _item_matrix(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, ...]:
     """Entries (item, feature, value) with unit rows, and the length that each row had."""
-    features, first = _features(texts)
+    *words, first = _words(texts)
+    features = _features(*words)
     cells = np.unique(np.repeat(np.arange(len(texts)), np.diff(first)) * FEATURES + features)
     item, feature = cells // FEATURES, cells % FEATURES
     value = weights[feature].astype(np.float64)
@@ -146,13 +178,13 @@ def _space(items: DataFrame, weights: np.ndarray, share: float) -> Space:
     row_of[used] = np.arange(len(used))
     vectors = np.zeros((len(texts), basis.shape[1]), np.float32)
     np.add.at(vectors, item, value[:, None].astype(np.float32) * basis[row_of[feature]])
+    data, starts, ends, first = _words(texts)
+    features = np.split(_features(data, starts, ends), first[1:-1])
     known = []
-    for key, text in rows:
-        words = text.split()
-        ends = [i + 1 for i, w in enumerate(words[:-1]) if w[-1:] in b".?!"]
-        known.append((key, words, ends[-1] if ends else len(words) // 2))
-    features, first = _features(texts)
-    features = np.split(features, first[1:-1])
+    for (key, text), a, b in zip(rows, first[:-1], first[1:]):
+        sentences = [i + 1 for i, w in enumerate(text.split()[:-1]) if w[-1:] in b".?!"]
+        words = [data[i:j].tobytes() for i, j in zip(starts[a:b], ends[a:b])]
+        known.append((key, words, sentences[-1] if sentences else len(words) // 2))
     least = np.array([_least_product(f, weights, share) for f in features]) / norm
     # A copy may begin with the last word of a block.
     spans = np.array([-(-(_longest(len(f)) - 1) // BLOCK) + 1 for f in features])
@@ -243,7 +275,8 @@ def _candidates(space: Space, products: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _search_piece(space: Space, texts: pa.Array, share: float) -> list[list[tuple]]:
-    features, first = _features(texts)
+    data, word_starts, word_ends, first = _words(texts)
+    features = _features(data, word_starts, word_ends)
     blocks = -(-np.diff(first) // BLOCK)
     row = np.repeat(np.arange(len(texts)), blocks)
     begin = first[row] + (np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * BLOCK
@@ -260,9 +293,9 @@ def _search_piece(space: Space, texts: pa.Array, share: float) -> list[list[tupl
         # Most candidates lack too many of the item's words, in whatever order.
         if np.isin(space.features[item], features[begins:ends]).sum() < _needed(len(words), share):
             continue
+        near = [data[i:j].tobytes() for i, j in zip(word_starts[begins:ends], word_ends[begins:ends])]
         begins -= first[doc]
-        text = texts[int(doc)].as_py().split()[begins:ends - first[doc]]
-        if match := _verify(words, answer_at, text, share):
+        if match := _verify(words, answer_at, near, share):
             hits[doc][key] = (key, int(begins + match[0]), int(begins + match[1]), match[2])
     return [sorted(h.values()) for h in hits]
 
@@ -278,6 +311,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", sh
     if the document has `share` of its words in their order, within one and a half times
     its length, among them half of its answer (its last sentence, or second half).
 
+    Case and the punctuation around words don't matter.
+
     Benchmarks of over `group` items are searched in groups of about that size, each in a
     latent space with room for all its items. Null and empty texts have no leaks, and items without an id or
     words are ignored; an item that occurs twice is reported once per document.
