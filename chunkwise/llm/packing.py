@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 import itertools
 import json
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from chunkwise.llm.common import stored, utf8
 
 # How the byte-level vocabulary cuts a text before it merges bytes.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+LONG_SPACE = 50_000  # characters
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -29,22 +31,31 @@ class Encoder:
     """Token ids of texts by the merges of a byte-level `tokenizers` file.
 
     The file's vocabulary runs in tiktoken, which gives the same ids several times faster.
-    The file's added tokens are found in texts and get their own ids.
+    Its split pattern can't pass very long runs of white space; the file's own tokenizer
+    encodes texts that have one.
     """
 
     def __init__(self, tokenizer_file: str, split: str = SPLIT):
-        model = json.loads(tokenizers.Tokenizer.from_file(tokenizer_file).to_str())
+        self.tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
+        model = json.loads(self.tokenizer.to_str())
         special = {token["content"]: token["id"] for token in model["added_tokens"]}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [byte for byte in range(256) if byte not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         ranks = {bytes(byte_of[c] for c in token): rank
                  for token, rank in model["model"]["vocab"].items() if token not in special}
+        self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.encoding = tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=ranks,
                                           special_tokens=special)
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
+    def encode(self, text: str, added_tokens: bool = True) -> np.ndarray:
+        """The text's ids. The file's added tokens get their own, or count as plain text."""
+        if len(text) > LONG_SPACE and re.search(r"\s{%d}" % LONG_SPACE, text):
+            self.tokenizer.encode_special_tokens = not added_tokens
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        ids = self.encoding.encode_to_numpy(text, allowed_special="all" if added_tokens else set(),
+                                            disallowed_special=())
+        return ids.astype("<u4")
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,

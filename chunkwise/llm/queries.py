@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwise.llm import chat, leaks, lines, packing, quality, repeats, scoring, secret_scan, simhash, warc
+from chunkwise.llm import alignment, chat, leaks, lines, packing, quality, repeats, scoring, secret_scan, simhash, warc
+from chunkwise.llm.common import stored
 from chunkwise.session import run_folder
 from chunkwise.sources.tables import table_path
 
@@ -16,9 +17,9 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary (by default the byte-level one) in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -86,3 +87,10 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, root, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary meet in every document."""
+    files = tokenizer_file(), tokenizer_file("piece_bpe_32k.model")
+    aligned = stored(alignment.align(table(spark, root, "documents"), *files), "aligned")
+    return alignment.describe(aligned, alignment.load_pair(*files).widths).withColumnRenamed("id", "doc_id")
