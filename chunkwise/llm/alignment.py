@@ -36,6 +36,7 @@ _JOINED_SPACE = re.compile(r"\s |^ | $")
 _FRAGMENT = pa.schema([("text_no", pa.int64()), ("part", pa.int64()), ("valid", pa.bool_()),
                        *[(name, pa.list_(pa.int32())) for name in LISTS]])
 _FAN_IN = 8
+BATCH_ROWS = 1000  # texts in one Arrow batch
 
 
 @dataclass
@@ -351,7 +352,7 @@ def describe(aligned: DataFrame, widths: tuple[np.ndarray, np.ndarray], pairs_at
     is the SHA-256 of `a1,a2|b1;a3|b2,b3`, or empty without tokens. Tasks see the pair counts
     in slices of at most about `pairs_at_once`, whatever the size of the vocabularies.
     """
-    pairs = stored(count_pairs(aligned, widths), "pairs")
+    pairs = stored(count_pairs(aligned, widths), "pairs", BATCH_ROWS)
     slices = max(1, math.ceil(pairs.count() / pairs_at_once))
     row = f"id {aligned.schema['id'].dataType.simpleString()}"
     told = aligned.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
@@ -361,10 +362,10 @@ def describe(aligned: DataFrame, widths: tuple[np.ndarray, np.ndarray], pairs_at
             tuple(some.column(name).to_numpy() for name in ("pair", "links", "best")))
         if part < slices - 1:
             told = stored(told.mapInArrow(_describe(known, widths, False),
-                                          f"{row}, {_LISTS}, n_best long, count_sum long"), "told")
-    return told.mapInArrow(_describe(known, widths, True), (
+                                          f"{row}, {_LISTS}, n_best long, count_sum long"), "told", BATCH_ROWS)
+    return stored(told.mapInArrow(_describe(known, widths, True), (
         f"{row}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
-        "groups_sha256 string"))
+        "groups_sha256 string")), "described", BATCH_ROWS)
 
 
 def _describe(known: Broadcast, widths: tuple[np.ndarray, np.ndarray], last: bool):

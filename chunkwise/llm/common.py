@@ -29,11 +29,15 @@ _FOLDED = np.arange(256)
 _FOLDED[65:91] += 32
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write `df` as Parquet below the shared checkpoint folder and read it back.
 
     Later steps then depend on a table that every executor can read instead of on
-    shuffle files of executors that may be lost.
+    shuffle files of executors that may be lost. `batch_rows` limits how many rows Python
+    workers receive at once while `df` is written, for tables with long arrays.
     """
     spark = df.sparkSession
     if spark.sparkContext.master.startswith("local["):
@@ -41,7 +45,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
                               or spark.sparkContext.getCheckpointDir()
                               or tempfile.mkdtemp(prefix="chunkwise-"))
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_BATCH_ROWS)
+    if batch_rows:
+        spark.conf.set(_BATCH_ROWS, min(batch_rows, int(before)) if int(before) > 0 else batch_rows)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_ROWS, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -92,5 +92,5 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of the byte-level and the piece vocabulary meet in every document."""
     files = tokenizer_file(), tokenizer_file("piece_bpe_32k.model")
-    aligned = stored(alignment.align(table(spark, root, "documents"), *files), "aligned")
+    aligned = stored(alignment.align(table(spark, root, "documents"), *files), "aligned", alignment.BATCH_ROWS)
     return alignment.describe(aligned, alignment.load_pair(*files).widths).withColumnRenamed("id", "doc_id")
