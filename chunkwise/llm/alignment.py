@@ -81,7 +81,7 @@ class Pair:
     distinct one is encoded and aligned once, and texts are put together from them.
     """
 
-    def __init__(self, byte_file: str, piece_file: str, known_stretches: int = 1 << 19):
+    def __init__(self, byte_file: str, piece_file: str, known_stretches: int = 1 << 18):
         self.encoder = Encoder(byte_file)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         self.a_bytes = [self.encoder.bytes_of.get(i, b"") for i in range(max(self.encoder.bytes_of) + 1)]
@@ -235,7 +235,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_i
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = load_pair(byte_file, piece_file)
-        for batch in itertools.chain.from_iterable(text_pieces(b, "text", 1 << 20) for b in batches):
+        for batch in itertools.chain.from_iterable(text_pieces(b, "text", 1 << 19) for b in batches):
             _, lists = pair.align(batch.column("text").to_pylist())
             yield pa.record_batch([batch.column("id"), *lists.values()], names=["id", *LISTS])
 
@@ -250,7 +250,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_i
 
     def encode_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = load_pair(byte_file, piece_file)
-        for batch in itertools.chain.from_iterable(text_pieces(b, "text", 1 << 20) for b in batches):
+        for batch in itertools.chain.from_iterable(text_pieces(b, "text", 1 << 19) for b in batches):
             valid, lists = pair.align(batch.column("text").to_pylist())
             found = []
             for *ids, good, skip, keep in zip(*(_values(lists[name]) for name in LISTS[:2]), valid.tolist(),
@@ -298,7 +298,7 @@ def _reduce(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
                      *_columns(parts)], schema=_FRAGMENT)
 
 
-def _portions(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def _portions(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `tokens` ids, which bounds the arrays made for them."""
     for batch in batches:
         ends = np.cumsum(pa.compute.list_value_length(batch.column("a_ids")).to_numpy())
