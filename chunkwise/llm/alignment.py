@@ -36,7 +36,7 @@ _JOINED_SPACE = re.compile(r"\s |^ | $")
 _FRAGMENT = pa.schema([("text_no", pa.int64()), ("part", pa.int64()), ("valid", pa.bool_()),
                        *[(name, pa.list_(pa.int32())) for name in LISTS]])
 _FAN_IN = 8
-BATCH_ROWS = 1000  # texts in one Arrow batch
+BATCH_ROWS = 200  # texts in one Arrow batch
 
 
 @dataclass
@@ -81,7 +81,7 @@ class Pair:
     distinct one is encoded and aligned once, and texts are put together from them.
     """
 
-    def __init__(self, byte_file: str, piece_file: str, known_stretches: int = 1 << 18):
+    def __init__(self, byte_file: str, piece_file: str, known_stretches: int = 1 << 17):
         self.encoder = Encoder(byte_file)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         self.a_bytes = [self.encoder.bytes_of.get(i, b"") for i in range(max(self.encoder.bytes_of) + 1)]
