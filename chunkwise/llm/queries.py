@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwise.llm import alignment, chat, leaks, lines, packing, quality, repeats, scoring, secret_scan, simhash, warc
+from chunkwise.llm import (alignment, chat, leaks, lines, neighbours, packing, quality, repeats, scoring,
+                           secret_scan, simhash, warc, whitening)
 from chunkwise.llm.common import stored
 from chunkwise.session import run_folder
 from chunkwise.sources.tables import table_path
@@ -94,3 +95,14 @@ def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
     files = tokenizer_file(), tokenizer_file("piece_bpe_32k.model")
     aligned = stored(alignment.align(table(spark, root, "documents"), *files), "aligned", alignment.BATCH_ROWS)
     return alignment.describe(aligned, alignment.load_pair(*files).widths).withColumnRenamed("id", "doc_id")
+
+
+def group_near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicates among all embeddings of one label."""
+    return neighbours.near_duplicates(table(spark, root, "embeddings"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their first 8 principal components, with unit variance."""
+    white = whitening.whiten(table(spark, root, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
