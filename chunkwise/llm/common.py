@@ -29,15 +29,15 @@ _FOLDED = np.arange(256)
 _FOLDED[65:91] += 32
 
 
-_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_BATCH_ROWS = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
 
 
 def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write `df` as Parquet below the shared checkpoint folder and read it back.
 
     Later steps then depend on a table that every executor can read instead of on
-    shuffle files of executors that may be lost. `batch_rows` limits how many rows Python
-    workers receive at once while `df` is written, for tables with long arrays.
+    shuffle files of executors that may be lost. `batch_rows` limits how many rows are
+    read and handed to Python workers at once while `df` is written, for long arrays.
     """
     spark = df.sparkSession
     if spark.sparkContext.master.startswith("local["):
@@ -45,13 +45,14 @@ def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame
                               or spark.sparkContext.getCheckpointDir()
                               or tempfile.mkdtemp(prefix="chunkwise-"))
     path = run_folder(spark, name)
-    before = spark.conf.get(_BATCH_ROWS)
-    if batch_rows:
-        spark.conf.set(_BATCH_ROWS, min(batch_rows, int(before)) if int(before) > 0 else batch_rows)
+    before = {name: spark.conf.get(name) for name in _BATCH_ROWS if batch_rows}
     try:
+        for name in before:
+            spark.conf.set(name, str(batch_rows))
         df.write.parquet(path)
     finally:
-        spark.conf.set(_BATCH_ROWS, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
