@@ -15,6 +15,7 @@ ADDED = 0.1  # pseudo-count of every word in the word frequencies
 _START, _END = np.uint64(0x51A47), np.uint64(0xE4D)
 _SINGLE = np.uint64(1 << 63)  # marks keys of single words among those of word pairs
 _BINS_PER_OCTAVE = 16
+_LOWEST_BIN = 1 << 12  # ratios lie between 2^-255 and 2^255
 _WEIGHTS_BUCKET = -1
 
 _EVENTS = "context int, bin int, n double, ratio double"
@@ -40,7 +41,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    blocks = blocks or text_blocks(docs, "text", 16 << 20)
+    blocks = blocks or text_blocks(docs, "text")
     # Salted by the text, so that many rows of one id don't share a block.
     docs = docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
 
@@ -84,13 +85,11 @@ class _Tokens:
         tokens = np.insert(words, first[1:], _END)
         before = np.concatenate([[_START], tokens[:-1]]).astype(np.uint64)[:len(tokens)]
         before[self.first[:-1]] = _END  # texts start as often as they end
-        self.single = mix(tokens) | _SINGLE
-        self.context = mix(before) | _SINGLE
-        self.pair = join_hashes(before, tokens) & ~_SINGLE
+        asked = np.concatenate([mix(tokens) | _SINGLE, join_hashes(before, tokens) & ~_SINGLE])
+        del words, tokens, before
         held_out = table.column("held_out").to_numpy()
         self.learn = ~np.repeat(held_out, np.diff(self.first)).astype(bool)
-        self.keys, self.which = np.unique(np.concatenate([self.single, self.pair]),
-                                          return_inverse=True)
+        self.keys, self.which = np.unique(asked, return_inverse=True)
 
     def training_counts(self) -> tuple[np.ndarray, np.ndarray]:
         learn = np.concatenate([self.learn, self.learn])
@@ -108,13 +107,12 @@ class _Tokens:
         single, context, pair = (x[self.learn] - 1 for x in self.counts(answers, buckets))
         seen = context > 0
         ratio = pair[seen] / context[seen] / (single[seen] + ADDED)
-        bins = np.full(len(ratio), -10_000)
-        bins[ratio > 0] = np.floor(np.log2(ratio[ratio > 0]) * _BINS_PER_OCTAVE)
-        cells, which = np.unique(np.stack([_level(context[seen]), bins]), axis=1,
-                                 return_inverse=True)
-        which = which.ravel()
-        return _event_table(cells[0], cells[1], np.bincount(which, minlength=cells.shape[1]),
-                            np.bincount(which, ratio, minlength=cells.shape[1]))
+        cells = np.zeros(len(ratio), np.int64)  # of ratios of zero
+        cells[ratio > 0] = np.floor(np.log2(ratio[ratio > 0]) * _BINS_PER_OCTAVE) + _LOWEST_BIN
+        cells += _level(context[seen]) * 2 * _LOWEST_BIN
+        used, which, n = np.unique(cells, return_inverse=True, return_counts=True)
+        return _event_table(used // (2 * _LOWEST_BIN), used % (2 * _LOWEST_BIN), n,
+                            np.bincount(which, ratio, minlength=len(used)))
 
     def scores(self, answers: pa.Table, buckets: int, id_col: str) -> pa.Table:
         own = pa.compute.equal(answers.column("bucket"), _WEIGHTS_BUCKET)
@@ -162,7 +160,8 @@ def _learn(table: pa.Table) -> pa.Table:
     """Training size, distinct words, and for each level of context counts the pairs' share.
 
     Reads one row per level and narrow range of ratios between both estimates, so
-    its size doesn't depend on the corpus.
+    its size doesn't depend on the corpus. Each level counts one more event, a pair
+    never seen, which keeps every share below 1 and every score finite.
     """
     context, n, ratio = (table.column(c).to_numpy() for c in ("context", "n", "ratio"))
     size, distinct = n[context < 0].sum(), ratio[context < 0].sum()
@@ -172,7 +171,7 @@ def _learn(table: pa.Table) -> pa.Table:
         better = ratio[here] / n[here] * (size - 1 + ADDED * (distinct + 1))
         share = 0.5
         for _ in range(200):
-            share = np.average(share * better / (share * better + 1 - share), weights=n[here])
+            share = np.dot(share * better / (share * better + 1 - share), n[here]) / (n[here].sum() + 1)
         shares[level] = share
     packed = np.concatenate([[size, distinct], shares]).tobytes()
     return pa.table({"answers": pa.array([packed], pa.binary())})

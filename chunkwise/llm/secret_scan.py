@@ -5,6 +5,9 @@ Everything here is a Spark expression, so texts never leave the JVM.
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 24
+_STRETCH = 200  # characters of a long string that are scanned together
 # Candidates of each character class, and the bits per character that a random window has.
 CLASSES = {
     "hex": (r"(?<![A-Za-z0-9])(?=[0-9A-Fa-f]*[0-9])(?=[0-9A-Fa-f]*[A-Fa-f])[0-9A-Fa-f]{24,}"
@@ -51,7 +55,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .withColumn("assign", F.filter("assign", lambda m: value_length(m.found) >= 6))
              .withColumn("known", F.concat("assign", "access", "hex")))
     for name, (pattern, bits) in CLASSES.items():
-        found = found.withColumn(f"random_{name}", _random_parts(_matches(text, pattern, 3), bits, allowed))
+        # What lies inside a known span can't add one.
+        apart = F.filter(_matches(text, pattern, 3), lambda m: ~F.exists(
+            "known", lambda k: (k.start <= m.start) & (m.end <= k.end)))
+        found = found.withColumn(f"random_{name}", _random_parts(apart, bits, allowed))
     apart_from = lambda others: lambda m: ~F.exists(others, lambda k: (k.start < m.end) & (m.start < k.end))
     # Candidates in lower case may be parts of those in mixed case.
     found = found.withColumn("random_lower", F.filter("random_lower", apart_from("random_base64")))
@@ -85,8 +92,10 @@ def _matches(text: Column, pattern: str, rank: int) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), located).otherwise(none)
 
 
-def _weight(count: Column) -> Column:
-    return F.when(count > 0, count * F.log2(count)).otherwise(F.lit(0.0))
+def _added(count: Column) -> Column:
+    """By how much c * log2(c) grows when one more character joins `count` equal ones."""
+    weights = [c * math.log2(c) if c else 0.0 for c in range(WINDOW + 1)]
+    return F.get(F.array(*[F.lit(b - a) for a, b in itertools.pairwise(weights)]), count)
 
 
 def _random_parts(candidates: Column, bits: float, allowed: str) -> Column:
@@ -95,50 +104,54 @@ def _random_parts(candidates: Column, bits: float, allowed: str) -> Column:
         F.filter(candidates, lambda m: ~F.regexp_like(m.found, F.lit(allowed))),
         lambda m: F.struct(m.alias("match"), _random_windows(m.found, bits).alias("windows")))
     return F.transform(
-        F.filter(judged, lambda j: F.size(j.windows) > 0),
-        lambda j: _span(j.match.start + F.array_min(j.windows),
-                        j.match.start + F.array_max(j.windows) + WINDOW, 3, F.lit("")))
+        F.filter(judged, lambda j: F.exists(j.windows, lambda w: w.first.isNotNull())),
+        lambda j: _span(j.match.start + F.array_min(j.windows.first),
+                        j.match.start + F.array_max(j.windows.last) + WINDOW, 3, F.lit("")))
 
 
-def _random_windows(string: Column, bits: float, stretch: int = 200) -> Column:
-    """Offsets of the windows that have at least `bits` of Shannon entropy per character.
+def _random_windows(string: Column, bits: float) -> Column:
+    """For each stretch of a string, the first and last offset of a window that looks random.
 
-    With c the count of each character, a window's entropy is log2(WINDOW) less the sum
-    of c * log2(c) over WINDOW. Moving on by one character changes two counts, so the
-    sum is carried along. Long strings are cut into stretches that share no window.
+    Those windows have at least `bits` of Shannon entropy per character. With c the
+    count of each character, a window's entropy is log2(WINDOW) less the sum of
+    c * log2(c) over WINDOW. Moving on by one character changes two counts, so the sum is
+    carried along. Stretches share no window; each brings the start of the next one.
     """
-    most = WINDOW * (F.log2(F.lit(float(WINDOW))) - bits)
-
-    def count(window: Column, character: Column) -> Column:
-        return F.length(window) - F.length(F.replace(window, character, F.lit("")))
-
-    def scan(offset: Column) -> Column:
-        part = F.substr(string, offset + 1, F.lit(stretch + WINDOW - 1))
-        at = lambda i: F.substr(part, i, F.lit(1))
+    most = WINDOW * (F.log2(F.lit(float(WINDOW))) - bits) + 1e-9
+    parts = F.regexp_extract_all(string, F.lit(f".{{1,{_STRETCH}}}"), F.lit(0))
+    following = F.concat(F.slice(parts, 2, F.size(parts)), F.array(F.lit("")))
+    stretches = F.transform(F.arrays_zip(parts.alias("part"), following.alias("next")),
+                            lambda s, i: F.struct((i * _STRETCH).alias("offset"), F.concat(
+                                s.part, F.left(s.next, F.lit(WINDOW - 1))).alias("part")))
+    return F.transform(stretches, lambda s: _scan(s.part, s.offset, most))
 
-        def enter(total: Column, i: Column) -> Column:
-            before = count(F.substr(part, F.greatest(i - WINDOW + 1, F.lit(1)),
-                                    F.least(i - 1, F.lit(WINDOW - 1))), at(i))
-            return total + _weight(before + 1) - _weight(before)
 
-        def leave(total: Column, i: Column) -> Column:
-            gone = F.greatest(i - WINDOW, F.lit(1))
-            before = count(F.substr(part, gone, F.lit(WINDOW)), at(gone))
-            return F.when(i > WINDOW, total - _weight(before) + _weight(before - 1)).otherwise(total)
-
-        none = F.array().cast("array<int>")
-        return F.aggregate(
-            F.sequence(F.lit(1), F.length(part)),
-            F.struct(F.lit(0.0).alias("total"), none.alias("hits")),
-            lambda so_far, i: _add_hit(so_far["hits"], enter(leave(so_far["total"], i), i), i,
-                                       offset, most),
-            lambda done: done["hits"])
-
-    return F.flatten(F.transform(
-        F.sequence(F.lit(0), F.length(string) - WINDOW, F.lit(stretch)), scan))
+def _scan(part: Column, offset: Column, most: Column) -> Column:
+    at = lambda i: F.substr(part, i, F.lit(1))
 
+    def count(window: Column, character: Column) -> Column:
+        return F.length(window) - F.length(F.replace(window, character, F.lit("")))
 
-def _add_hit(hits: Column, total: Column, i: Column, offset: Column, most: Column) -> Column:
-    hit = (i >= WINDOW) & (total <= most + 1e-9)
-    return F.struct(total.alias("total"), F.when(
-        hit, F.concat(hits, F.array((offset + i - WINDOW).cast("int")))).otherwise(hits).alias("hits"))
+    def enter(total: Column, i: Column) -> Column:
+        before = count(F.substr(part, F.greatest(i - WINDOW + 1, F.lit(1)),
+                                F.least(i - 1, F.lit(WINDOW - 1))), at(i))
+        return total + _added(before)
+
+    def leave(total: Column, i: Column) -> Column:
+        gone = F.greatest(i - WINDOW, F.lit(1))
+        before = count(F.substr(part, gone, F.lit(WINDOW)), at(gone))
+        return F.when(i > WINDOW, total - _added(before - 1)).otherwise(total)
+
+    def step(so_far: Column, i: Column) -> Column:
+        hit = F.when((i >= WINDOW) & (so_far.total <= most), offset + i - WINDOW)
+        return F.struct(so_far.total.alias("total"), F.coalesce(so_far.first, hit).alias("first"),
+                        F.coalesce(hit, so_far.last).alias("last"))
+
+    none = F.lit(None).cast("int")
+    return F.aggregate(
+        F.sequence(F.lit(1), F.length(part)),
+        F.struct(F.lit(0.0).alias("total"), none.alias("first"), none.alias("last")),
+        lambda so_far, i: F.element_at(F.transform(F.array(F.struct(
+            enter(leave(so_far.total, i), i).alias("total"), so_far.first.alias("first"),
+            so_far.last.alias("last"))), lambda moved: step(moved, i)), 1),
+        lambda done: F.struct(done.first.alias("first"), done.last.alias("last")))

@@ -28,6 +28,12 @@ def test_scores(spark):
     assert score_documents(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_unseen_pairs_have_finite_scores(spark):
+    docs = spark.createDataFrame([(1, "a b " * 500), (2, "a a"), (3, "b b b a")], "doc_id long, text string")
+    scores = [r.score for r in score_documents(docs, F.col("doc_id") > 1).collect()]
+    assert len(scores) == 3 and all(math.isfinite(s) and s < 0 for s in scores)
+
+
 def test_totals_exceed_32_bits():
     keys, counts = np.array([5, 6, 5], np.uint64), np.array([3 << 30, 1, 3 << 30], np.uint32)
     assert scoring._totals(keys, counts).tolist() == [6 << 30, 1, 6 << 30]
