@@ -16,7 +16,6 @@ _START, _END = np.uint64(0x51A47), np.uint64(0xE4D)
 _SINGLE = np.uint64(1 << 63)  # marks keys of single words among those of word pairs
 _BINS_PER_OCTAVE = 16
 _LOWEST_BIN = 1 << 12  # ratios lie between 2^-255 and 2^255
-_WEIGHTS_BUCKET = -1
 
 _EVENTS = "context int, bin int, n double, ratio double"
 _SCORES = ("{id} long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -57,17 +56,16 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
         return _Tokens(table).scores(answers, blocks, id_col)
 
     requests = docs.groupBy("block").applyInArrow(ask, exchange.REQUESTS)
-    answers = exchange.answer(requests, _totals, np.uint32, only_chosen=False)
+    # Both passes over the answers read the same shuffled rows.
+    answers = exchange.answer(requests, _totals, np.uint32, only_chosen=False).repartition("block")
     in_blocks = docs.groupBy("block")
     observed = (in_blocks.cogroup(answers.groupBy("block")).applyInArrow(events, _EVENTS)
                 .groupBy("context", "bin").agg(F.sum("n").alias("n"), F.sum("ratio").alias("ratio")))
     sizes = (requests.groupBy("bucket").applyInArrow(_sizes, _EVENTS)
              .groupBy("context", "bin").agg(F.sum("n").alias("n"), F.sum("ratio").alias("ratio")))
     weights = (observed.unionByName(sizes).withColumn("model", F.lit(0))
-               .groupBy("model").applyInArrow(_learn, "answers binary")
-               .select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-                       F.lit(_WEIGHTS_BUCKET).alias("bucket"), "answers"))
-    told = answers.unionByName(weights)
+               .groupBy("model").applyInArrow(_learn, "model int, weights binary"))  # one row
+    told = answers.withColumn("model", F.lit(0)).join(F.broadcast(weights), "model")
     return in_blocks.cogroup(told.groupBy("block")).applyInArrow(
         score, _SCORES.format(id=f"`{id_col}`"))
 
@@ -115,10 +113,8 @@ class _Tokens:
                             np.bincount(which, ratio, minlength=len(used)))
 
     def scores(self, answers: pa.Table, buckets: int, id_col: str) -> pa.Table:
-        own = pa.compute.equal(answers.column("bucket"), _WEIGHTS_BUCKET)
-        size, distinct, *shares = np.frombuffer(
-            answers.filter(own).column("answers")[0].as_py(), np.float64)
-        single, context, pair = self.counts(answers.filter(pa.compute.invert(own)), buckets)
+        size, distinct, *shares = np.frombuffer(answers.column("weights")[0].as_py(), np.float64)
+        single, context, pair = self.counts(answers, buckets)
         base = (single + ADDED) / (size + ADDED * (distinct + 1))
         seen = context > 0
         share = np.zeros(len(base))
@@ -174,4 +170,4 @@ def _learn(table: pa.Table) -> pa.Table:
             share = np.dot(share * better / (share * better + 1 - share), n[here]) / (n[here].sum() + 1)
         shares[level] = share
     packed = np.concatenate([[size, distinct], shares]).tobytes()
-    return pa.table({"answers": pa.array([packed], pa.binary())})
+    return pa.table({"model": pa.array([0], pa.int32()), "weights": pa.array([packed], pa.binary())})
