@@ -43,6 +43,11 @@ def forced_failure(doc_id: Column) -> Column:
     return F.when(F.startswith(doc_id, F.lit(FORCED_FAILURE_PREFIX)), F.lit(FORCED_FAILURE_MESSAGE))
 
 
+def no_failure(doc_id: Column) -> Column:
+    """Lets every document be indexed, also with the offline embedder."""
+    return F.lit(None).cast("string")
+
+
 def index_attempt(units: DataFrame, now: datetime, embedder: Callable | None = None,
                   dims: int = DIMS, limit: int = CHUNK_LIMIT,
                   fault: Callable[[Column], Column] | None = None,
@@ -57,11 +62,10 @@ def index_attempt(units: DataFrame, now: datetime, embedder: Callable | None = N
     chunks of its document stay as they were. With `stage`, embedded chunks are
     written there once and read back, so the model is called once per chunk
     however often the result is used. `fault` maps a document id to an error that keeps
-    the document from being indexed; only the offline embedder has one by default.
+    the document from being indexed; by default the offline embedder has :func:`forced_failure`.
     """
-    if fault is None and embedder is None:
-        fault = forced_failure
-    fail = fault(F.col("doc_id")) if fault is not None else F.lit(None).cast("string")
+    fault = fault or (no_failure if embedder else forced_failure)
+    fail = fault(F.col("doc_id"))
     tagged = units.select("unit", "doc_id", F.col("text").alias("_text"), fail.alias("_fault"))
     pieces = (tagged.filter(F.col("_fault").isNull())
               .select("unit", "doc_id",

@@ -18,8 +18,10 @@ from chunkwise.config import (CHUNK_LIMIT, DEFAULT_NOW, DIMS, FAILED, FORCED_FAI
 from chunkwise.functions.text import content_hash
 from chunkwise.operators import chunking, lifecycle, upkeep
 from chunkwise.plans import search as search_sql
+from chunkwise.schemas import TABLES
 from chunkwise.session import run_folder
 from chunkwise.sources.events import decode_events, encode_events, valid_events
+from chunkwise.sources.snapshots import latest_snapshot, publish_snapshot
 from chunkwise.sources.tables import read_table, write_table
 
 RECEIPT_COLUMNS = ("seq", "doc_id", "status", "skipped", "content_hash")
@@ -213,34 +215,43 @@ def index_documents(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
     return table
 
 
+def reindexed_tables(spark: SparkSession, root: str, store: str) -> tuple[DataFrame, DataFrame]:
+    """Documents and chunks of the store's newest snapshot, or those of `root` while it has none."""
+    found = latest_snapshot(spark, store)
+    return tuple(found.read(spark, name, TABLES[name]) if found else read_table(spark, root, name)
+                 for name in ("doc_store", "doc_chunks"))
+
+
 def reindex_documents(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
                       embedder: Callable | None = None, dims: int = DIMS,
                       limit: int = REINDEX_CHUNK_LIMIT, out: str | None = None) -> DataFrame:
     """Whole-document path: store each submitted document READY with its own vector.
 
     Its chunks are deleted and rebuilt at `limit`. A document whose vector or
-    any chunk fails to embed keeps its row and chunks unchanged.
+    any chunk fails to embed keeps its row and chunks unchanged. Documents and chunks
+    are published as one snapshot of the store `out`, so readers never see a new row with
+    old chunks, and a later run on the same store goes on from there
+    (:func:`reindexed_tables` reads it).
     """
     out = out or run_folder(spark, "reindex_documents")
-    docs = read_table(spark, root, "doc_store")
-    chunks = read_table(spark, root, "doc_chunks")
+    docs, chunks = reindexed_tables(spark, root, out)
+    work = run_folder(spark, "reindex_work")
     latest = lifecycle.latest_submissions(read_table(spark, root, "submissions"))
     doc_vectors = _written(spark, chunking.embed_texts(latest.select("id", "text"), embedder, dims,
-                                                       text="text"), f"{out}/doc_vectors")
+                                                       text="text"), f"{work}/doc_vectors")
     units = latest.select(F.col("id").alias("unit"), F.col("id").alias("doc_id"), "text")
-    new_chunks, outcomes = chunking.index_attempt(units, now, embedder, dims, limit, fault=None,
-                                                  stage=f"{out}/staged_chunks")
+    new_chunks, outcomes = chunking.index_attempt(units, now, embedder, dims, limit, fault=chunking.no_failure,
+                                                  stage=f"{work}/staged_chunks")
     done = (outcomes.filter(F.col("error").isNull()).select(F.col("unit").alias("id"), "n_chunks")
             .join(doc_vectors.filter(F.col("embed_error").isNull()).select("id", "text", "embedding"),
                   "id"))
-    done = _written(spark, done, f"{out}/done")
+    done = _written(spark, done, f"{work}/done")
     rows = done.select("id", "text", _ts(now).alias("created_at"), "embedding",
                        F.lit(READY).alias("status"), F.lit(None).cast("string").alias("content_hash"),
                        F.lit(None).cast("string").alias("last_error"), _ts(now).alias("updated_at"))
     new_docs = docs.join(done.select("id"), "id", "left_anti").unionByName(rows)
-    write_table(new_docs, f"{out}/doc_store")
     table = upkeep.replace_chunks(chunks, new_chunks.drop("unit"), done.select("id"))
-    write_table(table, f"{out}/doc_chunks")
+    publish_snapshot(spark, out, {"doc_store": new_docs, "doc_chunks": table})
     return rows.join(done.select("id", "n_chunks"), "id").select(
         "id", "status", "content_hash", "created_at", "n_chunks")
 
@@ -448,3 +459,25 @@ SELECT id, 'READY' AS status, NULL::VARCHAR AS content_hash,
        len({_chunks_sql('text', REINDEX_CHUNK_LIMIT)})::BIGINT AS n_chunks
 FROM l
 """
+
+LIVE_DOCUMENTS_SQL = f"""
+WITH l AS (SELECT id, arg_max({{'v': text}}, seq).v AS text FROM submissions
+           WHERE id IS NOT NULL AND text IS NOT NULL GROUP BY id)
+SELECT id AS doc_id, CASE WHEN starts_with(id, 'fail') THEN 'FAILED' ELSE 'READY' END AS status,
+       sha256(text) AS content_hash,
+       CASE WHEN starts_with(id, 'fail') THEN 0
+            ELSE len({_chunks_sql('text', CHUNK_LIMIT)}) END::BIGINT AS n_chunks
+FROM l
+"""
+
+COMPACTED_DOCUMENTS_SQL = f"""
+WITH w AS (SELECT doc_id, arg_max({{'v': content}}, "offset").v AS content,
+                  arg_max({{'v': key}}, "offset").v AS key
+           FROM ({_VALID_RECORDS}) GROUP BY doc_id)
+SELECT doc_id,
+       CASE WHEN NOT starts_with(doc_id, 'fail') THEN 'READY'
+            WHEN key IS NOT NULL THEN 'FAILED' ELSE 'PROCESSING' END AS status,
+       sha256(content) AS content_hash,
+       CASE WHEN starts_with(doc_id, 'fail') THEN [] ELSE {_chunks_sql('content', CHUNK_LIMIT)} END AS chunks
+FROM w
+"""

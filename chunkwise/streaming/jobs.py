@@ -18,8 +18,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from chunkwise.config import (CHUNK_LIMIT, DEFAULT_NOW, DIMS, FAILED, MAX_ATTEMPTS, PROCESSING,
                               READY, SEARCH_K)
@@ -29,6 +29,7 @@ from chunkwise.plans.ingest import RECEIPT_COLUMNS, accept_submissions
 from chunkwise.schemas import DOCUMENTS
 from chunkwise.session import run_folder
 from chunkwise.sources.events import decode_events
+from chunkwise.sources.snapshots import latest_snapshot, publish_snapshot, read_or_empty
 from chunkwise.sources.tables import read_table, stream_table, table_path, write_table
 
 
@@ -36,26 +37,16 @@ def _part(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at `path`; one that was never written has no rows."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _read_parts(spark: SparkSession, path: str, schema: T.StructType,
                 before: int | None = None) -> DataFrame:
     """Rows of all batch folders below `path` (those before `before`), or none yet."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    df = _read_or_empty(spark, path, full)
+    df = read_or_empty(spark, path, full)
     return df if before is None else df.filter(F.col("batch_id") < before)
 
 
 def _drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-           continuous: bool = False, name: str | None = None):
+           continuous: bool = False, name: str | None = None) -> StreamingQuery:
     writer = (stream.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     if name:
@@ -92,6 +83,8 @@ def latest_events(spark: SparkSession, root: str, out: str | None = None,
     return _latest(_read_parts(spark, f"{out}/winners", LATEST_EVENT))
 
 
+_MARK = T.StructType([T.StructField("id", T.LongType())])
+
 STREAM_DOC = T.StructType([
     T.StructField("doc_id", T.StringType()), T.StructField("offset", T.LongType()),
     T.StructField("status", T.StringType()), T.StructField("content_hash", T.StringType()),
@@ -104,38 +97,88 @@ STREAM_CHUNK = T.StructType([
     T.StructField("embedding", T.ArrayType(T.FloatType())), T.StructField("offset", T.LongType())])
 
 
+def _stream_rows(spark: SparkSession, out: str, name: str, schema: T.StructType,
+                 before: int | None) -> DataFrame:
+    """Rows of a compaction and of the batches after it, or of all batches while there is none."""
+    parts = _read_parts(spark, f"{out}/{name}", schema, before)
+    compact = latest_snapshot(spark, out, before)
+    if compact:
+        parts = parts.filter(F.col("batch_id") > compact.through)
+        return parts.drop("batch_id").unionByName(compact.read(spark, name, schema))
+    return parts.drop("batch_id")
+
+
 def current_stream_documents(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """The document state written by :func:`ingest_stream`: the latest offset per id."""
-    rows = _read_parts(spark, f"{out}/documents", STREAM_DOC, before)
+    """The document state written by :func:`index_topic`: the latest offset per id."""
+    rows = _stream_rows(spark, out, "documents", STREAM_DOC, before)
     latest = F.max_by(F.struct(*[f.name for f in STREAM_DOC.fields]), "offset")
     return rows.groupBy("doc_id").agg(latest.alias("_d")).select("_d.*")
 
 
-def current_stream_chunks(spark: SparkSession, out: str) -> DataFrame:
+def current_stream_chunks(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
     """Chunks of each document's winning event (older runs' chunks are hidden, not rewritten)."""
-    docs = current_stream_documents(spark, out).filter(F.col("status") == READY)
-    chunks = _read_parts(spark, f"{out}/chunks", STREAM_CHUNK)
-    return chunks.join(docs.select("doc_id", "offset"), ["doc_id", "offset"], "left_semi").drop(
-        "batch_id")
+    docs = current_stream_documents(spark, out, before).filter(F.col("status") == READY)
+    chunks = _stream_rows(spark, out, "chunks", STREAM_CHUNK, before)
+    return chunks.join(docs.select("doc_id", "offset"), ["doc_id", "offset"], "left_semi")
 
 
-def ingest_stream(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
-                  embedder: Callable | None = None, dims: int = DIMS, limit: int = CHUNK_LIMIT,
-                  max_attempts: int = MAX_ATTEMPTS, out: str | None = None,
-                  max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
-    """Consume the ingest topic: quarantine corrupt records, index each document's latest event.
+def finished_batches(spark: SparkSession, out: str, step: str) -> DataFrame:
+    """``batch_id`` of every batch whose `step` was done to its end."""
+    return _read_parts(spark, f"{out}/finished/{step}", _MARK).select("batch_id")
+
+
+def once(spark: SparkSession, out: str, step: str, batch_id: int, work: Callable[[], None]) -> None:
+    """Do `work` for a batch unless an earlier try of the same batch finished it."""
+    if finished_batches(spark, out, step).filter(F.col("batch_id") == batch_id).isEmpty():
+        work()
+        write_table(spark.range(1).coalesce(1), _part(f"{out}/finished/{step}", batch_id))
+
 
-    Per micro-batch: decode; dead-letter corrupt records at once; keep the
+def compact_stream_state(spark: SparkSession, out: str) -> DataFrame:
+    """Rewrite what :func:`index_topic` left in `out` into one table of documents and one of chunks.
+
+    Later batches and readers then read those two and the batches after them. Covers all
+    finished batches, so the stream may be running. Both tables are published at once;
+    vectors are copied, not computed again. Without new batches nothing is written.
+    Folders that are no longer read stay until their owner removes them.
+    Returns :func:`indexed_documents`.
+    """
+    through = finished_batches(spark, out, "index").agg(F.max("batch_id")).first()[0]
+    last = latest_snapshot(spark, out)
+    if through is not None and (last is None or last.through < through):
+        publish_snapshot(spark, out, {
+            "documents": current_stream_documents(spark, out, before=through + 1),
+            "chunks": current_stream_chunks(spark, out, before=through + 1)}, through)
+    return indexed_documents(spark, out)
+
+
+def indexed_documents(spark: SparkSession, out: str) -> DataFrame:
+    """``doc_id, status, content_hash, chunks``: every document with its chunk texts in order."""
+    texts = F.transform(F.array_sort(F.collect_list(F.struct("chunk_id", "chunk_text"))),
+                        lambda c: c.chunk_text)
+    chunks = current_stream_chunks(spark, out).groupBy("doc_id").agg(texts.alias("chunks"))
+    return current_stream_documents(spark, out).join(chunks, "doc_id", "left").select(
+        "doc_id", "status", "content_hash",
+        F.coalesce("chunks", F.array().cast("array<string>")).alias("chunks"))
+
+
+def index_topic(topic: DataFrame, out: str, now: datetime = DEFAULT_NOW,
+                embedder: Callable | None = None, dims: int = DIMS, limit: int = CHUNK_LIMIT,
+                max_attempts: int = MAX_ATTEMPTS, continuous: bool = False) -> StreamingQuery:
+    """Index the latest event of each document of a topic; its state is kept below `out`.
+
+    `topic` is any streaming table with ``offset, partition, key, value``. Per micro-batch:
+    decode; dead-letter corrupt records at once; keep the
     largest offset per document (and only if newer than the stored one); index
     with up to `max_attempts` attempts, logging each failed attempt; write
     chunks, dead letters and, last, the document rows. A document whose
     indexing keeps failing ends FAILED, or stays PROCESSING when its event has
-    no key (no document can be named in the status update).
-    Returns ``doc_id, status, content_hash, n_chunks``.
+    no key (no document can be named in the status update). A batch that was finished
+    before a crash is not indexed again. Returns the query, which the caller may stop.
     """
-    out = out or run_folder(spark, "ingest_stream")
+    spark = topic.sparkSession
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def index(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_events(batch)
         corrupt = decoded.filter(F.col("corrupt")).select(
             "offset", "key", "value", F.lit(1).alias("attempts"),
@@ -206,8 +249,18 @@ def ingest_stream(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
                             "n_chunks", F.lit(now).cast("timestamp").alias("updated_at"))
         write_table(docs, _part(f"{out}/documents", batch_id))
 
+    return _drain(topic, lambda batch, n: once(spark, out, "index", n, lambda: index(batch, n)),
+                  f"{out}/_checkpoint", continuous)
+
+
+def ingest_stream(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
+                  embedder: Callable | None = None, dims: int = DIMS, limit: int = CHUNK_LIMIT,
+                  max_attempts: int = MAX_ATTEMPTS, out: str | None = None,
+                  max_files_per_trigger: int | None = None, continuous: bool = False) -> DataFrame:
+    """Consume the ingest topic with :func:`index_topic`: ``doc_id, status, content_hash, n_chunks``."""
+    out = out or run_folder(spark, "ingest_stream")
     stream = stream_table(spark, root, "ingest_log", max_files_per_trigger)
-    _drain(stream, handle, f"{out}/_checkpoint", continuous)
+    index_topic(stream, out, now, embedder, dims, limit, max_attempts, continuous)
     return current_stream_documents(spark, out).select("doc_id", "status", "content_hash", "n_chunks")
 
 
@@ -245,12 +298,12 @@ RECEIPT_SCHEMA = T.StructType([
     T.StructField("content_hash", T.StringType())])
 
 
-def current_documents(spark: SparkSession, base: DataFrame, out: str,
+def current_documents(spark: SparkSession, base: DataFrame, out: str, ids: DataFrame,
                       before: int | None = None) -> DataFrame:
-    """The stored table overlaid with the rows each earlier batch changed (latest batch wins)."""
+    """Stored documents named in `ids`, with what earlier batches changed (latest batch wins)."""
     overlay = _read_parts(spark, f"{out}/documents", DOCUMENTS, before)
     rows = base.select(*DOCUMENTS.fieldNames(), F.lit(-1).cast("long").alias("batch_id")) \
-        .unionByName(overlay)
+        .unionByName(overlay).join(ids, "id", "left_semi")
     latest = F.max_by(F.struct(*DOCUMENTS.fieldNames()), "batch_id")
     return rows.groupBy("id").agg(latest.alias("_d")).select("_d.*")
 
@@ -263,10 +316,10 @@ def stream_submissions(spark: SparkSession, root: str, now: datetime = DEFAULT_N
     base = read_table(spark, root, "doc_store")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = current_documents(spark, base, out, before=batch_id)
         work = f"{out}/work/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(f"{work}/input")
         subs = spark.read.schema(batch.schema).parquet(f"{work}/input")
+        docs = current_documents(spark, base, out, subs.select("id").distinct(), before=batch_id)
         issued, registered = accept_submissions(spark, subs, docs, now, work)
         write_table(issued, _part(f"{out}/receipts", batch_id))
         touched = issued.filter(~F.col("skipped")).select(F.col("doc_id").alias("id")).distinct()
@@ -295,7 +348,7 @@ def stream_dead_letters(spark: SparkSession, root: str, now: datetime = DEFAULT_
     from chunkwise.schemas import ATTEMPT_FAILURES
 
     out = out or run_folder(spark, "stream_dead_letters")
-    documents = _read_or_empty(spark, table_path(root, "doc_store"), DOCUMENTS)
+    documents = read_or_empty(spark, table_path(root, "doc_store"), DOCUMENTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, _part(f"{out}/attempts", batch_id))
