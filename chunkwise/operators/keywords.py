@@ -62,14 +62,14 @@ def keyword_search(questions: DataFrame, chunks: DataFrame, index: Snapshot, def
              .select("term", "query_id", "k",
                      F.log(1 + (size.chunks - chunks_with + 0.5) / (chunks_with + 0.5)).alias("weight")))
 
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                 math.ceil(size.chunks / chunks_per_shard))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                math.ceil(size.chunks / chunks_per_shard))
     uses = F.col("uses")
     postings = (index.read(spark, "postings", POSTINGS).join(asked.select("term"), "term", "left_semi")
                 .select("term", *_CHUNK_KEY,
                         ((_K1 + 1) * uses / (uses + _K1 * (1 - _B) + _K1 * _B * F.col("words") / mean)).alias("gain"),
-                        F.pmod(F.xxhash64(*_CHUNK_KEY), F.lit(shards)).alias("shard"))
-                .repartition(shards, "shard"))
+                        F.pmod(F.xxhash64(*_CHUNK_KEY), F.lit(16 * tasks)).cast("int").alias("shard"))
+                .repartition(tasks, "shard"))  # several shards a task even out its load
 
     # Each group of questions is small enough to be sent to every executor.
     total = asked.agg(F.sum(F.octet_length("term") + 64)).first()[0] or 0
