@@ -469,15 +469,3 @@ SELECT id AS doc_id, CASE WHEN starts_with(id, 'fail') THEN 'FAILED' ELSE 'READY
             ELSE len({_chunks_sql('text', CHUNK_LIMIT)}) END::BIGINT AS n_chunks
 FROM l
 """
-
-COMPACTED_DOCUMENTS_SQL = f"""
-WITH w AS (SELECT doc_id, arg_max({{'v': content}}, "offset").v AS content,
-                  arg_max({{'v': key}}, "offset").v AS key
-           FROM ({_VALID_RECORDS}) GROUP BY doc_id)
-SELECT doc_id,
-       CASE WHEN NOT starts_with(doc_id, 'fail') THEN 'READY'
-            WHEN key IS NOT NULL THEN 'FAILED' ELSE 'PROCESSING' END AS status,
-       sha256(content) AS content_hash,
-       CASE WHEN starts_with(doc_id, 'fail') THEN [] ELSE {_chunks_sql('content', CHUNK_LIMIT)} END AS chunks
-FROM w
-"""
