@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from chunkwise.config import (CHUNK_LIMIT, DEFAULT_NOW, DIMS, FAILED, FORCED_FAILURE_MESSAGE,
                               MAX_ATTEMPTS, PENDING, PROCESSING, READY, REINDEX_CHUNK_LIMIT)
 from chunkwise.functions.text import content_hash
-from chunkwise.operators import chunking, lifecycle, upkeep
+from chunkwise.operators import chunking, lifecycle, repair, upkeep
 from chunkwise.plans import search as search_sql
 from chunkwise.schemas import TABLES
 from chunkwise.session import run_folder
@@ -256,6 +256,25 @@ def reindex_documents(spark: SparkSession, root: str, now: datetime = DEFAULT_NO
         "id", "status", "content_hash", "created_at", "n_chunks")
 
 
+def repair_index(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
+                 embedder: Callable | None = None, dims: int = DIMS, out: str | None = None) -> DataFrame:
+    """Mend READY documents whose chunks or hash don't fit their text; report what was wrong.
+
+    Only missing and changed chunks are embedded. Both tables are published as one
+    snapshot of the store `out`, with the table ``unrepaired`` of documents that were left
+    as they were because embedding failed. Returns ``id, n_missing, n_changed, n_extra, wrong_hash``.
+    """
+    out = out or run_folder(spark, "repair_index")
+    work = run_folder(spark, "repair_work")
+    docs, chunks = reindexed_tables(spark, root, out)
+    differences = _written(spark, repair.chunk_differences(docs, chunks), f"{work}/differences")
+    report = _written(spark, repair.repair_report(docs, differences), f"{work}/report")
+    embedded = _written(spark, repair.embed_differences(differences, now, embedder, dims), f"{work}/embedded")
+    new_docs, new_chunks, failed = repair.repaired_tables(docs, chunks, report, differences, embedded)
+    publish_snapshot(spark, out, {"doc_store": new_docs, "doc_chunks": new_chunks, "unrepaired": failed})
+    return report
+
+
 def retry_failed(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
                  embedder: Callable | None = None, dims: int = DIMS, limit: int = CHUNK_LIMIT,
                  max_attempts: int = MAX_ATTEMPTS, out: str | None = None) -> DataFrame:
@@ -469,3 +488,20 @@ SELECT id AS doc_id, CASE WHEN starts_with(id, 'fail') THEN 'FAILED' ELSE 'READY
             ELSE len({_chunks_sql('text', CHUNK_LIMIT)}) END::BIGINT AS n_chunks
 FROM l
 """
+
+INDEX_FAULTS_SQL = f"""
+WITH r AS (SELECT id, coalesce(content_hash <> sha256(text), false) AS wrong_hash,
+                  CASE WHEN content_hash IS NULL THEN {_chunks_sql('text', REINDEX_CHUNK_LIMIT)}
+                       ELSE {_chunks_sql('text', CHUNK_LIMIT)} END AS pieces
+           FROM doc_store WHERE status = 'READY'),
+w AS (SELECT id, (generate_subscripts(pieces, 1) - 1)::INTEGER AS chunk_id, unnest(pieces) AS piece FROM r),
+s AS (SELECT doc_id AS id, chunk_id, chunk_text FROM doc_chunks WHERE doc_id IN (SELECT id FROM r)),
+n AS (SELECT id, count(*) FILTER (WHERE chunk_text IS NULL) AS n_missing,
+             count(*) FILTER (WHERE chunk_text <> piece) AS n_changed,
+             count(*) FILTER (WHERE piece IS NULL) AS n_extra
+      FROM w FULL JOIN s USING (id, chunk_id) GROUP BY id)
+SELECT r.id, coalesce(n_missing, 0) AS n_missing, coalesce(n_changed, 0) AS n_changed,
+       coalesce(n_extra, 0) AS n_extra, wrong_hash
+FROM r LEFT JOIN n ON n.id = r.id
+WHERE wrong_hash OR n_missing > 0 OR n_changed > 0 OR n_extra > 0
+"""
