@@ -55,14 +55,18 @@ def latest_snapshot(spark: SparkSession, store: str, before: int | None = None)
 
 
 def publish_snapshot(spark: SparkSession, store: str, tables: dict[str, DataFrame],
-                     through: int | None = None) -> Snapshot:
-    """Write `tables` as the store's next version and switch readers to all of them at once."""
+                     through: int | None = None,
+                     partition_by: dict[str, list[str]] | None = None) -> Snapshot:
+    """Write `tables` as the store's next version and switch readers to all of them at once.
+
+    `partition_by` names the columns by which a table's folders are laid out.
+    """
     before = latest_snapshot(spark, store)
     version = before.version + 1 if before else 1
     folder = f"{store}/version-{version}-{uuid.uuid4().hex[:12]}"  # a stopped job may have left one
     places = {name: f"{folder}/{name}" for name in tables}
     for name, table in tables.items():
-        write_table(table, places[name])
+        write_table(table, places[name], partition_by=(partition_by or {}).get(name))
     (spark.createDataFrame([(version, through, places)], _MANIFEST).coalesce(1)
      .write.mode("append").parquet(f"{store}/manifest"))
     return Snapshot(version, places, through)
