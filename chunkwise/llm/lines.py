@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,16 +22,17 @@ _EARLIER = np.dtype([("line", "<u8"), ("id", "<i8"), ("place", "<i8")])
 _CANDIDATES = "key long, block int, line long, id long, place long, text binary"
 
 
-def remove_similar_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 20,
+def remove_similar_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20,
                          id_col: str = "doc_id", text_col: str = "text",
                          blocks: int | None = None) -> DataFrame:
     """Remove every line that is within `max_edits` edits of an earlier line.
 
-    Lines end at newlines; those under `min_bytes` bytes stay. Edits insert, delete or
-    change one character (code point). Earlier means in a document with a smaller id, or
-    further up in the same one, whether that line stays or not. Returns all columns of
-    `docs`, the text without the removed lines, and n_lines and n_removed (which replace
-    columns of these names).
+    Lines end at newlines; blank ones stay. Lines of fewer than `min_chars` characters, which
+    a few edits can turn into quite another line, go only if they equal an earlier line. Edits
+    insert, delete or change one character (code point). Earlier means in a document with a
+    smaller id, or further up in the same one, whether that line stays or not. Returns all
+    columns of `docs`, the text without the removed lines, and n_lines and n_removed (which
+    replace columns of these names).
 
     A line is cut into max_edits + 1 segments. At most `max_edits` edits leave one of
     them whole, so similar lines share a segment, at nearly the same place. Blocks of
@@ -49,21 +50,21 @@ def remove_similar_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 2
     docs = exchange.in_blocks(docs, "id", blocks)
 
     def ask_segments(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        lines = _Lines(table, min_bytes)
+        lines = _Lines(table, min_chars)
         keys, owners = lines.segments(max_edits)
         order, at, least, most = _extremes(keys, lines.hashes[owners].view(np.int64))
         return exchange.pack(key[0].as_py(), keys[order[at]], np.where(least == most, least, _MANY), blocks)
 
     def ask_lines(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        lines = _Lines(table, min_bytes)
+        lines = _Lines(table, min_chars)
         return exchange.pack(key[0].as_py(), lines.hashes[lines.distinct], lines.ids[lines.distinct], blocks)
 
     def candidates(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         shared, _ = exchange.unpack(answers.column("answers"), np.uint64)
-        return _Lines(table, min_bytes).candidates(key[0].as_py(), shared, max_edits)
+        return _Lines(table, min_chars).candidates(key[0].as_py(), shared, max_edits)
 
     def cut(_key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Lines(table, min_bytes).without_earlier(answers)
+        return _Lines(table, min_chars).without_earlier(answers)
 
     by_block = docs.groupBy("block")  # one shuffle of the texts serves all steps
     shared = exchange.answer(by_block.applyInArrow(ask_segments, exchange.REQUESTS),
@@ -86,7 +87,7 @@ def remove_similar_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 2
 class _Lines:
     """The lines of one block's documents, in the order that decides what is earlier."""
 
-    def __init__(self, table: pa.Table, min_bytes: int):
+    def __init__(self, table: pa.Table, min_chars: int):
         self.table = table.sort_by([("id", "ascending"), ("text", "ascending")])
         texts = pa.concat_arrays(self.table.column("text").chunks or [pa.array([], pa.binary())])
         self.data, rows = buffers(texts)
@@ -96,19 +97,31 @@ class _Lines:
         ends = np.sort(np.concatenate([breaks, rows[1:]]), kind="stable")
         row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(breaks, rows)) + 1)
         self.all = starts, ends, row
-        self.long = np.flatnonzero(ends - starts >= min_bytes)
-        self.starts, self.ends = starts[self.long], ends[self.long]
-        self.ids, self.places = ids[row[self.long]], self.long - np.searchsorted(row, row)[self.long]
+        self.filled = np.flatnonzero(self._count(starts, ends, lambda text: text > 32))
+        self.starts, self.ends = starts[self.filled], ends[self.filled]
+        self.long = self._count(self.starts, self.ends, lambda text: (text & 0xC0) != 0x80) >= min_chars
+        self.ids, self.places = ids[row[self.filled]], self.filled - np.searchsorted(row, row)[self.filled]
         self.hashes = hash_words(self.data, self.starts, self.ends) | np.uint64(1)  # never _MANY
         self.distinct = np.sort(np.unique(self.hashes, return_index=True)[1])
 
+    def _count(self, starts: np.ndarray, ends: np.ndarray,
+               which: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """How many bytes of each line are of the kind that `which` marks."""
+        counts = np.zeros(len(starts), np.int64)
+        for some in stretches(starts, ends):
+            begin = starts[some.start]
+            upto = np.append(0, np.cumsum(which(self.data[begin:ends[some.stop - 1]]), dtype=np.int32))
+            counts[some] = upto[ends[some] - begin] - upto[starts[some] - begin]
+        return counts
+
     def segments(self, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of every different line's segments and of the substrings that may equal them.
+        """Keys of every different long line's segments and of the substrings that may equal them.
 
         Returns the key and the line's index, for lines as long as the segmented one or
         up to `max_edits` longer.
         """
-        starts, ends = self.starts[self.distinct], self.ends[self.distinct]
+        lines = self.distinct[self.long[self.distinct]]
+        starts, ends = self.starts[lines], self.ends[lines]
         keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for some in stretches(starts, ends):
             begin = starts[some.start]
@@ -130,7 +143,7 @@ class _Lines:
                         part = parts.hashes(places[at + a[fits]], places[at + b[fits]])
                         keys.append(join_hashes(part, (length[fits] * 64 + k).astype(np.uint64)))
                         owners.append(some.start + fits)
-        return np.concatenate(keys), self.distinct[np.concatenate(owners)]
+        return np.concatenate(keys), lines[np.concatenate(owners)]
 
     def candidates(self, block: int, shared: np.ndarray, max_edits: int) -> pa.Table:
         keys, owners = self.segments(max_edits)
@@ -146,7 +159,7 @@ class _Lines:
         near = pa.compute.equal(answers.column("bucket"), _NEAR)
         equal, _ = exchange.unpack(answers.filter(pa.compute.invert(near)).column("answers"), np.uint64)
         similar, _ = exchange.unpack(answers.filter(near).column("answers"), _EARLIER)
-        gone = np.ones(len(self.long), dtype=bool)
+        gone = np.ones(len(self.filled), dtype=bool)
         gone[self.distinct] = np.isin(self.hashes[self.distinct], equal)
         similar = similar[np.lexsort((similar["place"], similar["id"], similar["line"]))]
         lines, first = np.unique(similar["line"], return_index=True)
@@ -158,7 +171,7 @@ class _Lines:
                 (other["id"] == self.ids[found]) & (other["place"] < self.places[found]))
         starts, ends, row = self.all
         removed = np.zeros(len(starts), dtype=bool)
-        removed[self.long[gone]] = True
+        removed[self.filled[gone]] = True
         edges = np.searchsorted(row, np.arange(len(self.table) + 1))
         n_removed = np.diff(np.concatenate([[0], np.cumsum(removed)])[edges])
         texts = []

@@ -71,15 +71,16 @@ def test_similar_lines(spark, most, blocks):
     pool = ["".join(rng.choice("abcdef gh") for _ in range(rng.randrange(8, 40))) for _ in range(20)]
     rows = [(doc, "\n".join(changed(rng, rng.choice(pool), rng.choice([0, 0, 1, 2, 4]))
                             for _ in range(rng.randrange(5)))) for doc in range(60)]
-    rows += [(100, None), (101, ""), (102, "\n\n")]
+    rows += [(100, None), (101, ""), (102, "\n\n"), (103, "}\n \t\n天天\n}"), (104, "天天\n \t\n{")]
     expected, seen = {}, []
     for doc, text in sorted(rows, key=lambda r: r[0]):
         kept, lines = [], (text or "").split("\n")
         for line in lines:
-            if len(line) < 12 or not any(edits(s, line) <= most for s in seen):
+            near = line in seen or len(line) >= 12 and any(
+                len(s) >= 12 and edits(s, line) <= most for s in seen)
+            if not line.strip() or not near:
                 kept.append(line)
-            if len(line) >= 12:
-                seen.append(line)
+            seen.append(line)
         expected[doc] = (None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept))
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_lines", F.lit("other"))
     found = remove_similar_lines(docs, most, 12, blocks=blocks)
