@@ -18,6 +18,9 @@ DIMS = 64
 # Vector length of the hosted embedding model.
 HOSTED_DIMS = 1536
 
+# Most texts or prompts that a model receives in one call.
+MODEL_BATCH = 256
+
 # Processing attempts per ingest event before it is dead-lettered (1 + 3 retries).
 MAX_ATTEMPTS = 4
 

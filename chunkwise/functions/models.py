@@ -18,7 +18,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, functions as F, types as T
 
-from chunkwise.config import DIMS, NO_ANSWER
+from chunkwise.config import DIMS, MODEL_BATCH, NO_ANSWER
 
 # Tokens of the offline embedder: maximal runs of Unicode letters and digits.
 _TOKEN = regex.compile(r"[\p{L}\p{N}]+")
@@ -86,49 +86,61 @@ def _describe(exc: BaseException) -> str:
     return f"{type(exc).__name__}: {exc}"
 
 
+def _call(model: Callable, batch_size: int, *inputs: list) -> tuple[list, list]:
+    """The model's result or the error of each input, from calls with at most `batch_size` of them.
+
+    After a failed call its inputs are sent one by one, so a bad one only fails itself.
+    """
+    n = len(inputs[0])
+    results: list = [None] * n
+    errors: list = [None] * n
+    for first in range(0, n, batch_size):
+        some = range(first, min(first + batch_size, n))
+        try:
+            found = list(model(*[values[first:some.stop] for values in inputs]))
+            if len(found) != len(some):
+                raise ValueError("model returned a different number of results")
+            results[first:some.stop] = found
+        except Exception:
+            for i in some:
+                try:
+                    results[i] = model(*[values[i:i + 1] for values in inputs])[0]
+                except Exception as exc:
+                    errors[i] = _describe(exc)
+    return results, errors
+
+
 def embed(text: Column, embedder: Callable[[Sequence[str]], Sequence] | None = None,
-          dims: int = DIMS) -> Column:
-    """struct<embedding, error> for each text, from one model call per Arrow batch.
+          dims: int = DIMS, batch_size: int = MODEL_BATCH) -> Column:
+    """struct<embedding, error> for each text, from calls with at most `batch_size` texts.
 
-    If the batch call fails, each text is retried alone so one bad text only
-    fails its own row. A vector of the wrong length is an error, not a result.
-    NULL text gives NULL.
+    A vector of the wrong length is an error, not a result. NULL text gives NULL.
     """
     model = embedder or HashingEmbedder(dims)
 
     @F.pandas_udf(EMBED_RESULT)
     def _embed(texts: pd.Series) -> pd.DataFrame:
-        present = texts.notna().to_numpy()
-        values = texts[present].tolist()
+        present = np.flatnonzero(texts.notna())
         vectors: list = [None] * len(texts)
         errors: list = [None] * len(texts)
-        slots = np.flatnonzero(present)
-        try:
-            results = list(model(values))
-            if len(results) != len(values):
-                raise ValueError("model returned a different number of vectors")
-            pairs = list(zip(slots, results))
-        except Exception:
-            pairs = []
-            for slot, value in zip(slots, values):
-                try:
-                    pairs.append((slot, model([value])[0]))
-                except Exception as exc:
-                    errors[slot] = _describe(exc)
-        for slot, vec in pairs:
-            arr = np.asarray(vec, dtype=np.float32)
-            if arr.shape != (dims,):
-                errors[slot] = f"ValueError: expected {dims} values, got {arr.size}"
-            else:
-                vectors[slot] = arr
+        results, failed = _call(model, batch_size, texts.iloc[present].tolist())
+        for slot, vec, error in zip(present, results, failed):
+            if error is None:
+                arr = np.asarray(vec, dtype=np.float32)
+                if arr.shape == (dims,):
+                    vectors[slot] = arr
+                else:
+                    error = f"ValueError: expected {dims} values, got {arr.size}"
+            errors[slot] = error
         return pd.DataFrame({"embedding": vectors, "error": errors})
 
     return _embed(text)
 
 
 def generate(prompt: Column, sources: Column,
-             model: Callable[[Sequence[str], Sequence], Sequence[str]] | None = None) -> Column:
-    """struct<answer, error>: one model call per Arrow batch of prompts.
+             model: Callable[[Sequence[str], Sequence], Sequence[str]] | None = None,
+             batch_size: int = MODEL_BATCH) -> Column:
+    """struct<answer, error> for each prompt, from calls with at most `batch_size` prompts.
 
     Every row is sent, also those without sources. Failures come back per row.
     """
@@ -136,20 +148,7 @@ def generate(prompt: Column, sources: Column,
 
     @F.pandas_udf(ANSWER_RESULT)
     def _generate(prompts: pd.Series, hits: pd.Series) -> pd.DataFrame:
-        plist, hlist = prompts.tolist(), hits.tolist()
-        answers: list = [None] * len(plist)
-        errors: list = [None] * len(plist)
-        try:
-            result = list(chat(plist, hlist))
-            if len(result) != len(plist):
-                raise ValueError("model returned a different number of answers")
-            answers = result
-        except Exception:
-            for i, (p, h) in enumerate(zip(plist, hlist)):
-                try:
-                    answers[i] = chat([p], [h])[0]
-                except Exception as exc:
-                    errors[i] = _describe(exc)
+        answers, errors = _call(chat, batch_size, prompts.tolist(), hits.tolist())
         return pd.DataFrame({"answer": answers, "error": errors})
 
     return _generate(prompt, sources)

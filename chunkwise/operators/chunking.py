@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from chunkwise.config import CHUNK_LIMIT, DIMS, FORCED_FAILURE_MESSAGE, FORCED_FAILURE_PREFIX
+from chunkwise.config import CHUNK_LIMIT, DIMS, FORCED_FAILURE_MESSAGE, FORCED_FAILURE_PREFIX, MODEL_BATCH
 from chunkwise.functions import models
 from chunkwise.functions.text import chunks, paragraphs
 from chunkwise.session import spread
@@ -29,9 +29,9 @@ def chunk_documents(docs: DataFrame, limit: int = CHUNK_LIMIT, text: str = "text
 
 
 def embed_texts(rows: DataFrame, embedder: Callable | None = None, dims: int = DIMS,
-                text: str = "chunk_text") -> DataFrame:
+                text: str = "chunk_text", batch_size: int = MODEL_BATCH) -> DataFrame:
     """Add ``embedding`` and ``embed_error`` (a failed model call is data, not a crash)."""
-    result = models.embed(F.col(text), embedder, dims)
+    result = models.embed(F.col(text), embedder, dims, batch_size)
     return (spread(rows).withColumn("_emb", result)
             .withColumn("embedding", F.col("_emb.embedding"))
             .withColumn("embed_error", F.col("_emb.error"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Observation, functions as F
 
 from chunkwise.config import ERROR, FAILED, PENDING, PROCESSING, READY
 from chunkwise.functions.text import content_hash, is_blank
@@ -169,6 +169,35 @@ def count_matched(documents: DataFrame, ids: DataFrame, condition: Column | None
     return hit.agg(F.count(F.lit(1)).alias("matched"))
 
 
+def apply_statuses(documents: DataFrame, picked_up: DataFrame, failures: DataFrame, now: datetime,
+                   observation: Observation) -> DataFrame:
+    """One batch's status updates in one pass: picked up, then indexed, then failed.
+
+    Equals :func:`mark_processing`, :func:`mark_ready` and :func:`mark_failed` one after
+    another. `picked_up` has ``id`` and whether it was ``indexed``, `failures` ``id`` and
+    ``error``. While the result is written, `observation` counts the stored rows that each
+    update matches (``processing``, ``ready``, ``failed``).
+    """
+    yes, none = F.lit(True), F.lit(None)
+    named = (picked_up.select("id", yes.alias("_picked"), F.col("indexed").alias("_indexed"),
+                              none.cast("boolean").alias("_failed"), none.cast("string").alias("_error"))
+             .unionByName(failures.select("id", none.cast("boolean").alias("_picked"),
+                                          none.cast("boolean").alias("_indexed"), yes.alias("_failed"),
+                                          F.col("error").alias("_error")))
+             .filter(F.col("id").isNotNull()).groupBy("id")
+             .agg(*[F.max(name).alias(name) for name in ("_picked", "_indexed", "_failed", "_error")]))
+    joined = documents.join(named, "id", "left").withColumn(
+        "_picked", F.col("_picked") & (F.col("status") == PENDING))
+    failed = F.coalesce(F.col("_failed"), F.lit(False))
+    return (joined.observe(observation, F.count_if("_picked").alias("processing"),
+                           F.count_if("_indexed").alias("ready"), F.count_if("_failed").alias("failed"))
+            .withColumn("status", F.when(failed, F.lit(FAILED)).when(F.col("_indexed"), F.lit(READY))
+                        .when(F.col("_picked"), F.lit(PROCESSING)).otherwise(F.col("status")))
+            .withColumn("last_error", F.when(failed, F.col("_error")).otherwise(F.col("last_error")))
+            .withColumn("updated_at", F.when(failed, _ts(now)).otherwise(F.col("updated_at")))
+            .select(*documents.columns))
+
+
 def stuck_documents(documents: DataFrame, now: datetime, max_age: timedelta) -> DataFrame:
     """PENDING or PROCESSING rows last updated before ``now - max_age``."""
     cutoff = now - max_age

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from chunkwise.config import ASK_K, DIMS, NO_ANSWER
+from chunkwise.config import ASK_K, DIMS, MODEL_BATCH, NO_ANSWER
 from chunkwise.functions import models
 from chunkwise.functions.vectors import has_dims
 from chunkwise.schemas import HIT
@@ -85,14 +85,14 @@ def render_prompts(questions: DataFrame, hits: DataFrame) -> DataFrame:
     return ctx.select("query_id", prompt_text(F.col("query"), F.col("context")).alias("prompt"))
 
 
-def answer(prepared: DataFrame, model: Callable | None = None) -> DataFrame:
+def answer(prepared: DataFrame, model: Callable | None = None, batch_size: int = MODEL_BATCH) -> DataFrame:
     """Add ``prompt``, ``answer`` and ``answer_error`` to rows of :func:`with_hits`.
 
     The model is called once per question, also when it has no sources; a
     failed call leaves ``answer`` NULL and the error on the row.
     """
     with_prompt = prepared.withColumn("prompt", prompt_text(F.col("query"), F.col("context")))
-    result = models.generate(F.col("prompt"), F.col("sources"), model)
+    result = models.generate(F.col("prompt"), F.col("sources"), model, batch_size)
     return (with_prompt.withColumn("_gen", result)
             .withColumn("answer", F.col("_gen.answer"))
             .withColumn("answer_error", F.col("_gen.error"))
@@ -101,14 +101,16 @@ def answer(prepared: DataFrame, model: Callable | None = None) -> DataFrame:
 
 def generate_answers(questions: DataFrame, hits: DataFrame,
                      model: Callable | None = None) -> DataFrame:
-    return answer(with_hits(questions, distinct_hits(hits)), model).select("query_id", "answer")
+    """One answer per question, or the error that kept the model from giving it."""
+    return answer(with_hits(questions, distinct_hits(hits)), model).select(
+        "query_id", "answer", "answer_error")
 
 
 def answer_from_hits(questions: DataFrame, hits: DataFrame,
                      model: Callable | None = None) -> DataFrame:
     answered = answer(with_hits(questions, distinct_hits(hits)), model)
     return answered.select("query_id", F.col("query").alias("question"), "context", "answer",
-                           "sources")
+                           "sources", "answer_error")
 
 
 def ask(questions: DataFrame, chunks: DataFrame, embedder: Callable | None = None,
@@ -116,15 +118,16 @@ def ask(questions: DataFrame, chunks: DataFrame, embedder: Callable | None = Non
     """Retrieve the nearest chunks of each question's text, then answer with citations.
 
     A question that couldn't be embedded has no answer (NULL), not a reply that the
-    sources don't hold one.
+    sources don't hold one. ``answer_error`` tells which model failed it, and how.
     """
     embedded = stored_questions(questions, embedder, dims)
     answered = answer(with_hits(questions, knn_chunks(embedded, chunks, dims, default_k)), model)
     failed = embedded.filter(F.col("embed_error").isNotNull()).select(
-        "query_id", F.lit(True).alias("_failed"))
+        "query_id", F.col("embed_error").alias("_failed"))
     return answered.join(failed, "query_id", "left").select(
         "query_id", F.col("query").alias("question"), "context",
-        F.when(F.col("_failed").isNull(), F.col("answer")).alias("answer"), "sources")
+        F.when(F.col("_failed").isNull(), F.col("answer")).alias("answer"), "sources",
+        F.coalesce("_failed", "answer_error").alias("answer_error"))
 
 
 def ask_from_vectors(questions: DataFrame, chunks: DataFrame, model: Callable | None = None,
@@ -135,4 +138,5 @@ def ask_from_vectors(questions: DataFrame, chunks: DataFrame, model: Callable |
     """
     usable = questions.filter(has_dims(F.col("embedding"), dims))
     answered = answer(with_hits(usable, knn_chunks(usable, chunks, dims, default_k)), model)
-    return answered.select("query_id", F.col("query").alias("question"), "context", "answer", "sources")
+    return answered.select("query_id", F.col("query").alias("question"), "context", "answer", "sources",
+                           "answer_error")

@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chunkwise.config import ASK_K, DIMS, NO_ANSWER
+from chunkwise.config import ASK_K, DIMS, MODEL_BATCH, NO_ANSWER
 from chunkwise.operators import rag
 from chunkwise.operators.search import unusable_questions
 from chunkwise.plans import search as search_sql
 from chunkwise.session import run_folder
-from chunkwise.sources.tables import read_table, write_table
+from chunkwise.sources.tables import read_table, store_with_errors, write_table
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -30,38 +30,52 @@ def render_prompts(spark: SparkSession, root: str) -> DataFrame:
     return rag.render_prompts(*_inputs(spark, root))
 
 
-def generate_answers(spark: SparkSession, root: str, model: Callable | None = None) -> DataFrame:
-    return rag.generate_answers(*_inputs(spark, root), model=model)
+def generate_answers(spark: SparkSession, root: str, model: Callable | None = None,
+                     out: str | None = None) -> DataFrame:
+    """Answers to all questions from their logged hits; failed ones are listed in `errors` below `out`."""
+    return store_with_errors(spark, rag.generate_answers(*_inputs(spark, root), model=model), "answer_error",
+                             out or run_folder(spark, "generate_answers"))
 
 
-def answer_from_hits(spark: SparkSession, root: str, model: Callable | None = None) -> DataFrame:
-    return rag.answer_from_hits(*_inputs(spark, root), model=model)
+def answer_from_hits(spark: SparkSession, root: str, model: Callable | None = None,
+                     out: str | None = None) -> DataFrame:
+    """Like :func:`generate_answers`, with each question's context and sources."""
+    return store_with_errors(spark, rag.answer_from_hits(*_inputs(spark, root), model=model), "answer_error",
+                             out or run_folder(spark, "answer_from_hits"))
 
 
-def answer_with_model(spark: SparkSession, root: str, model: Callable | None = None) -> DataFrame:
+def answer_with_model(spark: SparkSession, root: str, model: Callable | None = None,
+                      batch_size: int = MODEL_BATCH) -> DataFrame:
     """Answers from a user-supplied chat model, with the prompt and any per-row error."""
     questions, hits = _inputs(spark, root)
-    answered = rag.answer(rag.with_hits(questions, rag.distinct_hits(hits)), model)
+    answered = rag.answer(rag.with_hits(questions, rag.distinct_hits(hits)), model, batch_size)
     return answered.select("query_id", "prompt", "answer", "answer_error")
 
 
 def ask(spark: SparkSession, root: str, embedder: Callable | None = None,
-        model: Callable | None = None, dims: int = DIMS, default_k: int = ASK_K) -> DataFrame:
-    """Retrieve, build a cited prompt and answer every question of the table."""
-    return rag.ask(read_table(spark, root, "questions"), read_table(spark, root, "doc_chunks"),
-                   embedder, model, dims, default_k)
+        model: Callable | None = None, dims: int = DIMS, default_k: int = ASK_K,
+        out: str | None = None) -> DataFrame:
+    """Retrieve, build a cited prompt and answer every question of the table.
+
+    Questions that either model failed are listed with the error in `errors` below `out`.
+    """
+    answered = rag.ask(read_table(spark, root, "questions"), read_table(spark, root, "doc_chunks"),
+                       embedder, model, dims, default_k)
+    return store_with_errors(spark, answered, "answer_error", out or run_folder(spark, "ask"))
 
 
 def ask_from_vectors(spark: SparkSession, root: str, model: Callable | None = None, dims: int = DIMS,
                      default_k: int = ASK_K, out: str | None = None) -> DataFrame:
     """Answer questions from the vectors their clients sent; no text is embedded.
 
-    Questions with a missing or unfit vector go to the table `unusable` below `out`.
+    Questions with a missing or unfit vector go to the table `unusable` below `out`, those
+    that the model failed to `errors`.
     """
     questions = read_table(spark, root, "questions")
-    write_table(unusable_questions(questions.filter("query is not null"), dims),
-                f"{out or run_folder(spark, 'ask_from_vectors')}/unusable")
-    return rag.ask_from_vectors(questions, read_table(spark, root, "doc_chunks"), model, dims, default_k)
+    out = out or run_folder(spark, "ask_from_vectors")
+    write_table(unusable_questions(questions.filter("query is not null"), dims), f"{out}/unusable")
+    answered = rag.ask_from_vectors(questions, read_table(spark, root, "doc_chunks"), model, dims, default_k)
+    return store_with_errors(spark, answered, "answer_error", out)
 
 
 # SQL statements of the results above, for DuckDB over the tables

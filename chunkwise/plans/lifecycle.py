@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
-from chunkwise.config import DEFAULT_NOW, FORCED_FAILURE_PREFIX, PENDING
+from chunkwise.config import DEFAULT_NOW, FORCED_FAILURE_PREFIX
 from chunkwise.operators import failures, lifecycle
 from chunkwise.session import run_folder
 from chunkwise.sources.events import named_documents
@@ -49,8 +49,11 @@ def picked_up_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def indexed_ids(spark: SparkSession, root: str) -> DataFrame:
     """Documents of decodable events that index successfully (no forced failure)."""
-    ids = picked_up_ids(spark, root)
-    return ids.filter(~F.startswith(F.col("id"), F.lit(FORCED_FAILURE_PREFIX)))
+    return picked_up_ids(spark, root).filter(no_forced_failure())
+
+
+def no_forced_failure() -> Column:
+    return ~F.startswith(F.col("id"), F.lit(FORCED_FAILURE_PREFIX))
 
 
 def dead_lettered(spark: SparkSession, root: str) -> DataFrame:
@@ -79,18 +82,18 @@ def mark_error(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.mark_error(docs, keys).select(*lifecycle.STATUS_COLUMNS)
 
 
-def count_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Rows matched by the processing, ready and failed updates of one batch."""
-    docs = read_table(spark, root, "doc_store")
-    counts = [
-        lifecycle.count_matched(docs, picked_up_ids(spark, root), F.col("status") == PENDING)
-        .select(F.lit("processing").alias("update"), "matched"),
-        lifecycle.count_matched(docs, indexed_ids(spark, root))
-        .select(F.lit("ready").alias("update"), "matched"),
-        lifecycle.count_matched(docs, dead_lettered(spark, root))
-        .select(F.lit("failed").alias("update"), "matched"),
-    ]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+def count_updates(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
+                  out: str | None = None) -> DataFrame:
+    """Apply one batch's status updates to the documents, and report how many rows each matched.
+
+    The updated table is written to `doc_store` below `out`; the counts are taken on the way.
+    """
+    picked_up = picked_up_ids(spark, root).withColumn("indexed", no_forced_failure())
+    matched = Observation()
+    updated = lifecycle.apply_statuses(read_table(spark, root, "doc_store"), picked_up,
+                                       dead_lettered(spark, root), now, matched)
+    write_table(updated, f"{out or run_folder(spark, 'count_updates')}/doc_store")
+    return spark.createDataFrame(list(matched.get.items()), "update string, matched long")
 
 
 def stuck_documents(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,

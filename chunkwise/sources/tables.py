@@ -52,3 +52,13 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def store_with_errors(spark: SparkSession, df: DataFrame, error: str, out: str) -> DataFrame:
+    """Write the results of a model once, and the rows it failed also to the table ``errors`` below `out`.
+
+    Returns the stored rows without the column `error`.
+    """
+    stored = materialize(spark, df, f"{out}/results")
+    write_table(stored.filter(stored[error].isNotNull()), f"{out}/errors")
+    return stored.drop(error)

@@ -3,7 +3,7 @@
 from datetime import datetime, timezone
 import hashlib
 
-from pyspark.sql import functions as F
+from pyspark.sql import Observation, functions as F
 
 from chunkwise.operators import failures, lifecycle
 from chunkwise.plans.ingest import receipts
@@ -64,6 +64,21 @@ def test_status_updates(spark):
     assert lifecycle.count_matched(stored, nobody).first().matched == 0
 
 
+def test_all_status_updates_at_once(spark):
+    states = ["PENDING", "PROCESSING", "READY", "FAILED", "ERROR"]
+    stored = docs(spark, [(f"{kind}-{state}", "t", T0, None, state, None, "kept", T0)
+                          for kind in ("picked", "indexed", "failed", "both", "other") for state in states])
+    ids = lambda *kinds: stored.select("id").filter(F.split_part("id", F.lit("-"), F.lit(1)).isin(*kinds))
+    picked_up = ids("picked", "indexed", "both").withColumn("indexed", ~F.startswith("id", F.lit("picked")))
+    failed = ids("failed", "both").withColumn("error", F.lit("bad"))
+    matched = Observation()
+    once = lifecycle.apply_statuses(stored, picked_up.union(picked_up), failed, NOW, matched).collect()
+    steps = lifecycle.mark_processing(stored, picked_up)
+    steps = lifecycle.mark_failed(lifecycle.mark_ready(steps, picked_up.filter("indexed")), failed, NOW)
+    assert sorted(once) == sorted(steps.select(*stored.columns).collect())
+    assert matched.get == {"processing": 3, "ready": 10, "failed": 10}
+
+
 def test_receipts_follow_seq_order(spark):
     stored = docs(spark, [("r", "x", T0, None, "READY", sha("x"), None, T0)])
     batch = subs(spark, [(1, "r", "x"), (2, "r", "y"), (3, "r", "x"), (4, "", "blank ok")])
