@@ -37,7 +37,7 @@ def index_vectors(spark: SparkSession, chunks: DataFrame, store: str, dims: int
                   most_lists: int = 4096, sample_rows: int = 50_000, seed: int = 1) -> Snapshot:
     """Publish the vector index of `chunks` as the next snapshot of `store`.
 
-    There are four times the square root of the number of vectors of lists, at most `most_lists`.
+    The number of lists is twice the square root of the number of vectors, at most `most_lists`.
     About `sample_rows` vectors, chosen by the hash of their key, place the centres; every
     usable vector is indexed. Chunks without one are left out, as in the exact search.
     """
@@ -48,7 +48,7 @@ def index_vectors(spark: SparkSession, chunks: DataFrame, store: str, dims: int
     fit = points.filter(sampled & F.forall("embedding", lambda x: F.abs(x) < float("inf")))  # nor NaN
     first = [list(row.embedding) for row in fit.select("embedding").distinct().limit(2).collect()]
     if len(first) == 2:
-        model = KMeans(k=max(2, min(most_lists, 4 * math.isqrt(total))), maxIter=10, seed=seed,
+        model = KMeans(k=max(2, min(most_lists, 2 * math.isqrt(total))), maxIter=10, seed=seed, initMode="random",
                        featuresCol="point", predictionCol="list").fit(fit.select("point"))
         centres = [centre.tolist() for centre in model.clusterCenters()]
         listed = model.transform(points).drop("point")
