@@ -10,10 +10,11 @@ shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -63,24 +64,44 @@ def index_vectors(spark: SparkSession, chunks: DataFrame, store: str, dims: int
         "lists": places.join(sizes, "list").select(*LISTS.names)}, partition_by={"vectors": ["list"]})
 
 
-def _nearest_lists(lists: pd.DataFrame, least: int, reach: int = 0) -> Callable[[Column, Column], Column]:
-    """The `least` lists nearest a vector, and more until they hold `reach` * k vectors, nearest first."""
+def _nearest_lists(lists: pd.DataFrame, least: int | None = None, reach: int = 0) -> Callable[[Column, Column], Column]:
+    """All lists, nearest to a vector first.
+
+    With `least`, the set of so many nearest lists, and more until they hold `reach` * k
+    vectors: a binary with a bit for each list, which stays small for many lists.
+    """
     centres = np.array(lists["centre"].tolist(), dtype=np.float64)
     names, sizes = lists["list"].to_numpy(), lists["vectors"].to_numpy()
     norms = (centres * centres).sum(axis=1)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<int>" if least is None else "binary")
     def order(vectors: pd.Series, ks: pd.Series) -> pd.Series:
         found = []
         for vector, k in zip(vectors, ks):
             nearest_first = np.argsort(norms - 2 * centres @ np.asarray(vector, dtype=np.float64), kind="stable")
+            if least is None:
+                found.append(names[nearest_first])
+                continue
             enough = int(np.searchsorted(np.cumsum(sizes[nearest_first]), reach * k)) + 1
-            found.append(names[nearest_first[:max(least, enough)]])
+            chosen = np.zeros(names.max() + 1, dtype=bool)
+            chosen[names[nearest_first[:max(least, enough)]]] = True
+            found.append(np.packbits(chosen).tobytes())
         return pd.Series(found)
 
     return order
 
 
+def _all_named(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The union of the sets of lists in a task's rows."""
+    union = None
+    for batch in batches:
+        for named in batch.column(0).to_pylist():
+            named = np.frombuffer(named, np.uint8)
+            union = named if union is None else union | named
+    if union is not None:
+        yield pa.RecordBatch.from_pydict({"parts": [union.tobytes()]})
+
+
 def lists_needed(queries: DataFrame, index: Snapshot, recall: float, dims: int = DIMS,
                  sample_questions: int = 500) -> int:
     """How many of its nearest lists a question must read to find `recall` of its nearest chunks.
@@ -95,7 +116,7 @@ def lists_needed(queries: DataFrame, index: Snapshot, recall: float, dims: int =
     some = queries.filter(F.pmod(F.xxhash64("query_id"), F.lit(every)) == 0)
     sample = index.read(spark, "sample", VECTORS)
     hits = nearest(sample, some, metric="l2", dims=dims, keys=_CHUNK_KEY, payload=["list"])
-    order = some.select("query_id", _nearest_lists(lists, len(lists))("qvec", "k").alias("order"))
+    order = some.select("query_id", _nearest_lists(lists)("qvec", "k").alias("order"))
     place = hits.join(order, "query_id").select(F.expr("array_position(order, list)").alias("place"))
     return int(place.agg(F.percentile("place", F.lit(recall))).first()[0] or len(lists)) + 1
 
@@ -111,11 +132,13 @@ def approx_knn_chunks(questions: DataFrame, index: Snapshot, chunks: DataFrame,
     lists = index.read(spark, "lists", LISTS).toPandas()
     queries = vector_queries(questions, dims, default_k)
     if lists.empty or queries.isEmpty():
-        queries = queries.limit(0).withColumn("parts", F.array().cast("array<int>"))
+        queries = queries.limit(0).withColumn("parts", F.lit(b""))
     else:
         least = lists_needed(queries, index, recall, dims)
         queries = queries.withColumn("parts", _nearest_lists(lists, least, reach)("qvec", "k"))
-    asked = [row[0] for row in queries.select(F.explode("parts")).distinct().collect()]  # at most all lists
+    unions = [np.frombuffer(row.parts, np.uint8) for row in
+              queries.select("parts").mapInArrow(_all_named, "parts binary").collect()]  # one a task
+    asked = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(unions))).tolist() if unions else []
     vectors = index.read(spark, "vectors", VECTORS).filter(F.col("list").isin(asked))
     hits = nearest(vectors, queries, metric="l2", dims=dims, keys=_CHUNK_KEY, part="list")
     return (hits.join(chunks.select(*_CHUNK_KEY, "chunk_text"), _CHUNK_KEY)
