@@ -2,6 +2,8 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from chunkwise.operators import keywords
 
 CHUNKS = [("a", 0, "The cat sat. The cat ran."), ("a", 1, "dog"), ("b", 0, "A dog and a cat"), ("c", 0, ""),
@@ -30,3 +32,13 @@ def test_empty_tables(spark):
     questions = spark.createDataFrame(QUESTIONS, "query_id long, query string, k int")
     index = keywords.index_words(spark, chunks, tempfile.mkdtemp(prefix="words-"))
     assert keywords.keyword_search(questions, chunks, index).isEmpty()
+
+
+def test_keyword_search_keeps_no_pairs(spark):
+    """Every question shares a word with every chunk; only the best chunks leave a task."""
+    chunks = spark.range(300).selectExpr("cast(id as string) doc_id", "0 chunk_id", "concat('word w', id) chunk_text")
+    questions = spark.range(200).selectExpr("id query_id", "concat('word w', id) query", "1 k")
+    index = keywords.index_words(spark, chunks, tempfile.mkdtemp(prefix="words-"))
+    hits = keywords.keyword_search(questions, chunks, index)
+    assert "Aggregate" not in hits._jdf.queryExecution().optimizedPlan().toString()
+    assert hits.filter(F.col("doc_id") == F.col("query_id").cast("string")).count() == hits.count() == 200
