@@ -11,7 +11,7 @@ a feature-hashing embedder and an extractive answerer.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -118,8 +118,7 @@ def embed(text: Column, embedder: Callable[[Sequence[str]], Sequence] | None = N
     """
     model = embedder or HashingEmbedder(dims)
 
-    @F.pandas_udf(EMBED_RESULT)
-    def _embed(texts: pd.Series) -> pd.DataFrame:
+    def vectors_of(texts: pd.Series) -> pd.DataFrame:
         present = np.flatnonzero(texts.notna())
         vectors: list = [None] * len(texts)
         errors: list = [None] * len(texts)
@@ -134,6 +133,13 @@ def embed(text: Column, embedder: Callable[[Sequence[str]], Sequence] | None = N
             errors[slot] = error
         return pd.DataFrame({"embedding": vectors, "error": errors})
 
+    # Vectors are far larger than texts: each call's go to Spark before the next call.
+    @F.pandas_udf(EMBED_RESULT)
+    def _embed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for first in range(0, max(len(texts), 1), batch_size):
+                yield vectors_of(texts.iloc[first:first + batch_size])
+
     return _embed(text)
 
 

@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from chunkwise.functions import models
 from chunkwise.operators import topk
 
 
@@ -30,3 +31,15 @@ def test_later_rows_are_compared_with_the_best_so_far(monkeypatch, metric):
                          "_v": exact(metric, r, q)}).sort_values(["query_id", "_v", "id"]).groupby("query_id").head(5)
     assert found.sort_values(["query_id", "_v", "id"])[["query_id", "id", "_v"]].values.tolist() \
         == want[["query_id", "id", "_v"]].values.tolist()
+
+
+def test_vectors_leave_a_task_after_each_call():
+    """The model's results are handed on in parts as large as a call, not as the batch of texts."""
+    embed = []
+    udf = models.F.pandas_udf
+    models.F.pandas_udf = lambda kind: lambda function: embed.append(function) or (lambda text: None)
+    try:
+        models.embed(None, dims=16, batch_size=10)
+    finally:
+        models.F.pandas_udf = udf
+    assert [len(part) for part in embed[0](iter([pd.Series(["a text"] * 25)]))] == [10, 10, 5]
