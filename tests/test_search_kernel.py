@@ -33,6 +33,49 @@ def test_later_rows_are_compared_with_the_best_so_far(monkeypatch, metric):
         == want[["query_id", "id", "_v"]].values.tolist()
 
 
+def _search(rows, queries, ks, decimals=None):
+    """Rows found by the kernel, as ``query_id, id, _v``, and those of all pairs."""
+    dims = rows.shape[1]
+    group = types.SimpleNamespace(value={"ids": np.arange(len(ks)), "vectors": queries, "k": ks})
+    schema = pa.schema([("query_id", pa.int64()), ("k", pa.int32()), ("_cls", pa.int32()), ("_v", pa.float64()),
+                        ("id", pa.int64())])
+    table = pa.table({"id": np.arange(len(rows)), "v": pa.array(list(rows))})
+    kernel = topk._Kernel(group, "l2", dims, ["id"], "v", "drop", schema, decimals=decimals)
+    found = pa.Table.from_batches(kernel(iter(table.to_batches(500)))).to_pandas()
+    want = []
+    for query, k in enumerate(ks):
+        values = np.sqrt([sum(t * t for t in row) for row in rows.astype(float) - queries[query].astype(float)])
+        values = values if decimals is None else np.round(values, decimals)
+        want += [[query, i, values[i]] for i in np.lexsort((np.arange(len(rows)), values))[:k]]
+    return found.sort_values(["query_id", "_v", "id"])[["query_id", "id", "_v"]].values.tolist(), want
+
+
+@pytest.mark.parametrize("decimals", [None, 5])
+def test_short_texts_are_scored_by_their_few_elements(monkeypatch, decimals):
+    """Vectors of few words, one of many and one of none find what a comparison of all pairs finds."""
+    random = np.random.default_rng(2)
+    rows = (random.normal(size=(1200, 320)) * (random.random((1200, 320)) < 0.1)).astype(np.float32)
+    queries = (random.normal(size=(300, 320)) * (random.random((300, 320)) < 0.01)).astype(np.float32)
+    queries[7], queries[8] = random.normal(size=320), 0
+    sparse, product = [], topk._sparse_product
+    monkeypatch.setattr(topk, "_sparse_product", lambda *a: sparse.append(len(a[0])) or product(*a))
+    found, want = _search(rows, queries, np.arange(300) % 7 + 1, decimals)
+    assert found == want
+    assert sparse
+
+
+def test_a_question_without_words_computes_each_row_once(monkeypatch):
+    """Rows of unit length are equally far from it; many such questions share the distances."""
+    random = np.random.default_rng(3)
+    rows = random.normal(size=(1000, 16))
+    rows = (rows / np.linalg.norm(rows, axis=1)[:, None]).astype(np.float32)
+    computed, exact = [], topk._fold_exact
+    monkeypatch.setattr(topk, "_fold_exact", lambda m, r, q: computed.append(len(r)) or exact(m, r, q))
+    found, want = _search(rows, np.zeros((40, 16), np.float32), np.full(40, 3))
+    assert found == want
+    assert sum(computed) == len(rows)
+
+
 def test_vectors_leave_a_task_after_each_call():
     """The model's results are handed on in parts as large as a call, not as the batch of texts."""
     embed = []
