@@ -86,3 +86,16 @@ def test_vectors_leave_a_task_after_each_call():
     finally:
         models.F.pandas_udf = udf
     assert [len(part) for part in embed[0](iter([pd.Series(["a text"] * 25)]))] == [10, 10, 5]
+
+
+def test_groups_of_questions_are_smaller_when_they_ask_for_more_rows(spark, monkeypatch):
+    """What a task keeps in its lists counts as much as the vectors that it is sent."""
+    groups, collect = [], topk._collect_group
+    monkeypatch.setattr(topk, "_collect_group", lambda *a: groups.append(1) or collect(*a))
+    corpus = spark.range(30).selectExpr("id", "array(float(id), 1f) as embedding")
+    for k in (1, 20):
+        queries = spark.range(40).selectExpr("id as query_id", "array(float(id), 0f) as qvec", f"{k} as k")
+        found = topk.nearest(corpus, queries, metric="l2", dims=2, keys=["id"], group_bytes=10_000)
+        assert found.count() == 40 * k
+        groups.append(0)
+    assert groups == [1, 0, *[1] * 9, 0]
