@@ -64,6 +64,24 @@ def test_short_texts_are_scored_by_their_few_elements(monkeypatch, decimals):
     assert sparse
 
 
+def test_scores_are_looked_at_in_sets_of_rows():
+    """Only sets that hold a near score are searched, and every near or incomparable score is found."""
+    random = np.random.default_rng(3)
+    gaps, bound = random.random((40, 3 * topk._ROW_SET)).astype(np.float32), np.full(40, 0.001, np.float32)
+    gaps[5, 700], gaps[6], bound[7] = np.nan, 1, np.inf
+    found = topk._not_above(gaps, bound)
+    assert [list(places) for places in found] == [list(places) for places in np.nonzero(~(gaps > bound[:, None]))]
+
+
+def test_batches_that_fill_no_whole_set_of_rows_give_all_pairs():
+    """Batches of 500 rows, questions that want more rows than there are, and equal rows."""
+    random = np.random.default_rng(4)
+    rows = np.repeat(random.normal(size=(450, 6)), 3, axis=0).astype(np.float32)
+    queries = random.normal(size=(20, 6)).astype(np.float32)
+    found, want = _search(rows, queries, np.array([1, 4, 5, 700, 2000] * 4))
+    assert found == want
+
+
 def test_a_question_without_words_computes_each_row_once(monkeypatch):
     """Rows of unit length are equally far from it; many such questions share the distances."""
     random = np.random.default_rng(3)
