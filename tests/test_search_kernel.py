@@ -33,7 +33,7 @@ def test_later_rows_are_compared_with_the_best_so_far(monkeypatch, metric):
         == want[["query_id", "id", "_v"]].values.tolist()
 
 
-def _search(rows, queries, ks, decimals=None):
+def _search(rows, queries, ks, decimals=None, size=500):
     """Rows found by the kernel, as ``query_id, id, _v``, and those of all pairs."""
     dims = rows.shape[1]
     group = types.SimpleNamespace(value={"ids": np.arange(len(ks)), "vectors": queries, "k": ks})
@@ -41,7 +41,7 @@ def _search(rows, queries, ks, decimals=None):
                         ("id", pa.int64())])
     table = pa.table({"id": np.arange(len(rows)), "v": pa.array(list(rows))})
     kernel = topk._Kernel(group, "l2", dims, ["id"], "v", "drop", schema, decimals=decimals)
-    found = pa.Table.from_batches(kernel(iter(table.to_batches(500)))).to_pandas()
+    found = pa.Table.from_batches(kernel(iter(table.to_batches(size)))).to_pandas()
     want = []
     for query, k in enumerate(ks):
         values = np.sqrt([sum(t * t for t in row) for row in rows.astype(float) - queries[query].astype(float)])
@@ -73,6 +73,17 @@ def test_scores_are_looked_at_in_sets_of_rows():
     assert [list(places) for places in found] == [list(places) for places in np.nonzero(~(gaps > bound[:, None]))]
 
 
+def test_bounds_are_computed_once_for_all_rows_of_a_batch(monkeypatch):
+    """A batch of many tiles costs little more than its matrix products, and gives all pairs."""
+    random = np.random.default_rng(5)
+    rows, queries = random.normal(size=(6000, 8)).astype(np.float32), random.normal(size=(30, 8)).astype(np.float32)
+    calls, round_up = [], topk._round_up
+    monkeypatch.setattr(topk, "_round_up", lambda *a: calls.append(1) or round_up(*a))
+    found, want = _search(rows, queries, np.arange(30) % 4 + 1, size=3000)
+    assert found == want
+    assert len(calls) == 2  # one for each batch, not for each of its tiles
+
+
 def test_batches_that_fill_no_whole_set_of_rows_give_all_pairs():
     """Batches of 500 rows, questions that want more rows than there are, and equal rows."""
     random = np.random.default_rng(4)
